@@ -14,6 +14,7 @@ import unicodedata
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, StringType
 
 
 def letter_form(text: str) -> str:
@@ -26,12 +27,12 @@ def word_forms(text: str) -> list[str]:
     return [letter_form(w) for w in text.split(" ")]
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def letter_form_udf(texts: pd.Series) -> pd.Series:
     return texts.map(letter_form)
 
 
-@pandas_udf("array<string>")
+@pandas_udf(ArrayType(StringType()))
 def word_forms_udf(texts: pd.Series) -> pd.Series:
     return texts.map(word_forms)
 
