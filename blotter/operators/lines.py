@@ -23,14 +23,27 @@ POSITION = ["file_name", "line_no"]
 LOAD_WIDTH = len(INCIDENT_FIELDS)
 
 
+def with_parsed(lines: DataFrame, **columns: Column) -> DataFrame:
+    """Add derived columns that later filters read but never recompute.
+
+    Spark pushes a filter below the projection that defines its columns and
+    substitutes their expressions, so a filter on split fields would split
+    each line again for every reference. Columns produced by a generator
+    are not substituted: they are computed once per row, and filters and
+    aggregations above read the result. A one-row inline keeps the row
+    count and stays inside whole-stage code generation.
+    """
+    parsed = F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+    return lines.select("*", parsed)
+
+
 def legacy_view(lines: DataFrame) -> DataFrame:
     """Add text (the stripped value) and fields (comma split, quotes ignored).
 
     fields is null for a blank line.
     """
-    return lines.withColumn("text", strip_text("value")).withColumn(
-        "fields", F.when(F.col("text") != "", legacy_fields("text"))
-    )
+    text = strip_text("value")
+    return with_parsed(lines, text=text, fields=F.when(text != "", legacy_fields(text)))
 
 
 def csv_view(lines: DataFrame) -> DataFrame:
@@ -40,11 +53,9 @@ def csv_view(lines: DataFrame) -> DataFrame:
     export fields), tested in that order, and null for a loadable line.
     fields is null for blank lines and lines with bad quotes.
     """
-    text = F.col("text")
-    blank = text == ""
-    ok = csv_quotes_ok(text)
-    view = lines.withColumn("text", strip_text("value"))
-    view = view.withColumn("fields", F.when(~blank & ok, csv_fields(text)))
+    text = strip_text("value")
+    view = with_parsed(lines, text=text, fields=F.when((text != "") & csv_quotes_ok(text), csv_fields(text)))
+    blank = F.col("text") == ""
     fields = F.col("fields")
     status = (
         F.when(blank, "blank")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from blotter.functions.csv import DATE, INCIDENT_FIELDS, field, legacy_fields
 from blotter.functions.text import HEADER_ID, has_year, strip_text
 from blotter.operators.aggregates import count_by
-from blotter.operators.lines import latest_copy_where, legacy_view
+from blotter.operators.lines import latest_copy_where, legacy_view, with_parsed
 from blotter.operators.outcomes import REPORTS, explode_outcomes, line_outcome
 from blotter.sources.reports import replace_report, write_report, write_reports
 from blotter.sources.tables import incident_lines
@@ -34,7 +34,7 @@ DEFAULT_SINCE = "2024-07-01 00:00:00"
 def legacy_outcomes(lines: DataFrame, report: str) -> DataFrame:
     """Lines with the outcome of one report under the legacy rules."""
     view = legacy_view(lines)
-    return view.withColumn("outcome", line_outcome(report, F.col("text"), F.col("fields")))
+    return with_parsed(view, outcome=line_outcome(report, F.col("text"), F.col("fields")))
 
 
 def legacy_report(lines: DataFrame, report: str) -> DataFrame:

@@ -23,6 +23,7 @@ from blotter.functions.text import (
     trimmed_code,
 )
 from blotter.operators.aggregates import count_by, flag_counts, top_ranked
+from blotter.operators.lines import with_parsed
 from blotter.operators.outcomes import REPORTS, explode_outcomes, record_outcome
 from blotter.sources.tables import incident_records
 
@@ -34,8 +35,7 @@ def not_header():
 
 def record_keys(spark: SparkSession, source: str, report: str) -> DataFrame:
     """The key of every counted row of one report, one row per table row."""
-    outcome = record_outcome(report)
-    rows = incident_records(spark, source).select(outcome.alias("o"))
+    rows = with_parsed(incident_records(spark, source), o=record_outcome(report))
     return rows.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key"))
 
 
