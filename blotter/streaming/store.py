@@ -9,6 +9,8 @@ an attempt that stopped half way is never read. Nothing is deleted.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -57,7 +59,8 @@ class BatchStore:
         found = self.paths(name, committed, before)
         if not found:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*found)
+        parts = [self.spark.read.schema(schema).option("basePath", p).parquet(p) for p in found]
+        return reduce(DataFrame.unionByName, parts)
 
     def read_latest(self, name: str, schema: str, committed: dict[int, str] | None = None, before: int | None = None) -> DataFrame:
         """One output of the latest committed batch (empty if none)."""
