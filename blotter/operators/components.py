@@ -28,7 +28,10 @@ def _checkpointed(df: DataFrame, keep: bool = False) -> DataFrame:
     if folder:
         spark.sparkContext.setCheckpointDir(folder)
     if spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        cached = df.persist()
+        saved = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return saved
     if keep:
         df = df.persist()
         df.count()

@@ -14,10 +14,11 @@ Reports and the field each one reads:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import ARREST, DATE, LOCATION, PRIMARY_TYPE, field
+from blotter.operators.lines import with_parsed
 from blotter.functions.text import (
     HEADER_ID,
     arrest_label,
@@ -80,6 +81,10 @@ def line_outcome(report: str, text: Column, fields: Column, csv: bool = False) -
     year report; CSV lines skip them in every report.
     """
     value = field(fields, REPORT_FIELD[report])
+    return _keyed(report, value, _line_checks(report, text, fields, csv))
+
+
+def _line_checks(report: str, text: Column, fields: Column, csv: bool) -> Column:
     status = F.when(text == "", "blank")
     if csv:
         status = status.when(fields.isNull(), "bad_quotes")
@@ -89,7 +94,42 @@ def line_outcome(report: str, text: Column, fields: Column, csv: bool = False) -
         status = status.when(F.size(fields) < REPORT_WIDTH[report], "short")
         if report == "year":
             status = status.when(field(fields, 0) == HEADER_ID, "header")
-    return _keyed(report, value, status)
+    return status
+
+
+def with_line_outcomes(
+    view: DataFrame,
+    reports: list[str],
+    csv: bool = False,
+    fields: str = "fields",
+    text: str = "text",
+    prefix: str = "",
+) -> DataFrame:
+    """Add one outcome column per report, PREFIXREPORT_outcome, to a line view.
+
+    Each report's key is computed once per line, through a generator (see
+    with_parsed), and the status checks then read it as a plain column, so
+    a line costs one key computation per report however many checks and
+    filters read it. The outcome's key is set whatever the status; readers
+    keep rows whose status is 'counted'.
+    """
+    f = F.col(fields)
+    keys = {f"{prefix}{r}_key": _key_of(r, field(f, REPORT_FIELD[r])) for r in reports}
+    keyed = with_parsed(view, **keys)
+    for r in reports:
+        key = F.col(f"{prefix}{r}_key")
+        status = _line_checks(r, F.col(text), f, csv)
+        if r == "year":
+            status = status.when(key.isNull(), "bad_date")
+        if r != "arrest":
+            status = status.when(~usable_key(key), "blank_key")
+        outcome = F.struct(status.otherwise("counted").alias("status"), key.alias("key"))
+        keyed = keyed.withColumn(f"{prefix}{r}_outcome", outcome)
+    return keyed
+
+
+def outcome_columns(reports: list[str], prefix: str = "") -> dict[str, Column]:
+    return {r: F.col(f"{prefix}{r}_outcome") for r in reports}
 
 
 def record_outcome(report: str, skip_headers: bool | None = None) -> Column:

@@ -15,14 +15,14 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import DATE, INCIDENT_FIELDS, field, legacy_fields
 from blotter.functions.text import HEADER_ID, has_year, strip_text
 from blotter.operators.aggregates import count_by
-from blotter.operators.lines import latest_copy_where, legacy_view, with_parsed
-from blotter.operators.outcomes import REPORTS, explode_outcomes, line_outcome
+from blotter.operators.lines import latest_copy_where, legacy_view
+from blotter.operators.outcomes import REPORTS, explode_outcomes, outcome_columns, with_line_outcomes
 from blotter.sources.reports import replace_report, write_report, write_reports
 from blotter.sources.tables import incident_lines
 
@@ -33,8 +33,8 @@ DEFAULT_SINCE = "2024-07-01 00:00:00"
 
 def legacy_outcomes(lines: DataFrame, report: str) -> DataFrame:
     """Lines with the outcome of one report under the legacy rules."""
-    view = legacy_view(lines)
-    return with_parsed(view, outcome=line_outcome(report, F.col("text"), F.col("fields")))
+    view = with_line_outcomes(legacy_view(lines), [report])
+    return view.withColumnRenamed(f"{report}_outcome", "outcome")
 
 
 def legacy_report(lines: DataFrame, report: str) -> DataFrame:
@@ -49,9 +49,8 @@ def legacy_reports(lines: DataFrame) -> DataFrame:
     Each line yields one outcome per report; the counted ones are aggregated
     together, so the input is read and shuffled once.
     """
-    view = legacy_view(lines)
-    outcomes = {r: line_outcome(r, F.col("text"), F.col("fields")) for r in REPORTS}
-    rows = view.select(explode_outcomes(outcomes).alias("o")).select("o.*")
+    view = with_line_outcomes(legacy_view(lines), REPORTS)
+    rows = view.select(explode_outcomes(outcome_columns(REPORTS)).alias("o")).select("o.*")
     return count_by(rows.where(F.col("status") == "counted"), "report", "key")
 
 
@@ -61,9 +60,8 @@ def legacy_line_audit(lines: DataFrame) -> DataFrame:
     Lines are first reduced to (report, status, key) counts, so the final
     step works on distinct keys only.
     """
-    view = legacy_view(lines)
-    outcomes = {r: line_outcome(r, F.col("text"), F.col("fields")) for r in REPORTS}
-    rows = view.select(explode_outcomes(outcomes).alias("o")).select("o.*")
+    view = with_line_outcomes(legacy_view(lines), REPORTS)
+    rows = view.select(explode_outcomes(outcome_columns(REPORTS)).alias("o")).select("o.*")
     per_key = count_by(rows, "report", "status", "key", name="n")
 
     def rows_with(status: str):
@@ -204,15 +202,30 @@ def legacy_fields_extract(spark: SparkSession, source: str) -> DataFrame:
     return view.where(F.size(fields) >= LEGACY_WIDTH).select("file_name", "line_no", *named)
 
 
+def first_landed_lines(lines: DataFrame, n: int = SAMPLE_LINES) -> DataFrame:
+    """The first n lines in order of landed_at, file_name, line_no, then value.
+
+    A plain top-n over all lines would merge n rows from every task in one
+    task. Instead the lines are counted per landed_at first (one row per
+    landing, aggregated partially), the earliest landings holding n lines
+    give a cutoff time, and only lines landed by then are ranked. The cutoff
+    filter is pushed into the scan.
+    """
+    per_landing = count_by(lines.select("landed_at"), "landed_at", name="n")
+    earliest = per_landing.orderBy("landed_at").limit(n)
+    running = earliest.withColumn("upto", F.sum("n").over(Window.orderBy("landed_at")))
+    cutoff = running.where(F.col("upto") - F.col("n") < n).agg(F.max("landed_at")).scalar()
+    head = lines.where(F.col("landed_at") <= cutoff)
+    return head.orderBy("landed_at", "file_name", "line_no", "value").limit(n)
+
+
 def sample_type_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The legacy by-type report over a fixed sample: the first 10,001 landed lines.
 
-    Lines are ordered by landed_at, file_name, line_no, then value. The
-    sample is taken as a per-task top-n and a merge, not a global sort. With
+    Lines are ordered by landed_at, file_name, line_no, then value. With
     output, the sample report goes to its own new folder.
     """
-    lines = incident_lines(spark, source)
-    sample = lines.orderBy("landed_at", "file_name", "line_no", "value").limit(SAMPLE_LINES)
+    sample = first_landed_lines(incident_lines(spark, source))
     report = legacy_report(sample, "type")
     if output:
         write_report(report, output)

@@ -10,7 +10,7 @@ by its copy with the latest landed_at, then the greatest value.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import date_shape, has_year, strip_text, year_text
@@ -131,14 +131,21 @@ def landing_day_summary(spark: SparkSession, source: str) -> DataFrame:
     """Per UTC landing day: files, rows, positions, repeated rows and loaded positions.
 
     A position landed on two days counts on both; whether it loads is
-    decided by its deciding copy, whichever day that landed.
+    decided by its deciding copy, whichever day that landed. Lines are
+    shuffled once, by position: that partitioning serves both the count per
+    (position, day) and the choice of each position's deciding copy, so
+    neither needs another exchange.
     """
-    lines = incident_lines(spark, source)
-    day_positions = count_by(lines.withColumn("day", F.to_date("landed_at")), "day", *POSITION, name="rows")
-    decided = classified_positions(lines).select(*POSITION, F.col("status").isNull().alias("loads"))
-    joined = day_positions.join(decided, POSITION, "inner")
-    per_file = joined.groupBy("day", "file_name").agg(
-        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("positions"), F.count_if("loads").alias("loaded")
+    lines = incident_lines(spark, source).repartition(*POSITION)
+    per_day = lines.groupBy(*POSITION, F.to_date("landed_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("rows"), F.max(F.struct("landed_at", "value")).alias("copy")
+    )
+    decided = per_day.withColumn("value", F.max("copy").over(Window.partitionBy(*POSITION))["value"])
+    classified = csv_view(decided.drop("copy"))
+    per_file = classified.groupBy("day", "file_name").agg(
+        F.sum("rows").alias("rows"),
+        F.count(F.lit(1)).alias("positions"),
+        F.count_if(F.col("status").isNull()).alias("loaded"),
     )
     summary = per_file.groupBy("day").agg(
         F.count(F.lit(1)).alias("files"),

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 
 from blotter.functions.letters import letter_form_udf, word_forms_udf
 from blotter.operators.components import connected_components, materialized
-from blotter.plans.csv_reports import csv_report
+from blotter.operators.outcomes import explode_outcomes, outcome_columns, with_line_outcomes
+from blotter.plans.csv_reports import csv_split_view
 from blotter.sources.tables import incident_lines
 
 MIN_PREFIX = 4
@@ -89,9 +90,8 @@ def _word_rule_edges(forms: DataFrame) -> DataFrame:
 
 def key_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
     """report, key, group, size over the distinct keys of the CSV type and location reports."""
-    lines = incident_lines(spark, source)
-    keys = (
-        csv_report(lines, "type").select(F.lit("type").alias("report"), "key")
-        .unionByName(csv_report(lines, "location").select(F.lit("location").alias("report"), "key"))
-    )
+    reports = ["type", "location"]
+    view = with_line_outcomes(csv_split_view(incident_lines(spark, source)), reports, csv=True)
+    rows = view.select(explode_outcomes(outcome_columns(reports)).alias("o")).select("o.*")
+    keys = rows.where(F.col("status") == "counted").select("report", "key").distinct()
     return spelling_groups(keys)

@@ -26,7 +26,7 @@ from blotter.functions.csv import DATE
 from blotter.functions.counts import path_segment
 from blotter.operators.aggregates import count_by
 from blotter.operators.lines import POSITION, csv_view, loaded_columns
-from blotter.operators.outcomes import line_outcome
+from blotter.operators.outcomes import with_line_outcomes
 from blotter.plans.arrest_model import TIME_FORMATS
 from blotter.plans.csv_reports import csv_split_view
 from blotter.plans.saved_counts import parsed_count_lines
@@ -104,7 +104,7 @@ def _line_report_stream(
         fresh = new_positions(store, committed, batch_id, batch)
         record_positions(store, batch_id, run, fresh)
         view = csv_split_view(fresh) if csv else legacy_view(fresh)
-        outcomes = view.withColumn("o", line_outcome(report, F.col("text"), F.col("fields"), csv=csv))
+        outcomes = with_line_outcomes(view, [report], csv=csv).withColumnRenamed(f"{report}_outcome", "o")
         partial = count_by(outcomes.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key")), "key")
         _fold_totals(store, committed, batch_id, run, partial, ["key"], schema)
         if rejects:
@@ -153,7 +153,7 @@ def start_landing_day_type_counts_stream(
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
         fresh = new_positions(store, committed, batch_id, batch)
         record_positions(store, batch_id, run, fresh)
-        view = csv_split_view(fresh).withColumn("o", line_outcome("type", F.col("text"), F.col("fields"), csv=True))
+        view = with_line_outcomes(csv_split_view(fresh), ["type"], csv=True).withColumnRenamed("type_outcome", "o")
         counted = view.where(F.col("o.status") == "counted").select(
             F.to_date("landed_at").alias("day"), F.col("o.key").alias("type")
         )
