@@ -105,6 +105,19 @@ def trimmed_code(c: Column | str) -> Column:
     return F.when(t != "", t)
 
 
+# Forms in which incident times are written, tried in this order.
+TIME_FORMATS = ["MM/dd/yyyy hh:mm:ss a", "M/d/yyyy H:mm", "MM/dd/yyyy", "MM/dd/yy"]
+
+
+def incident_time(date: Column | str) -> Column:
+    """The incident time from its text, or null when no known form matches.
+
+    The time is read in the session time zone, which the jobs set to UTC.
+    """
+    text = trimmed_code(date)
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS])
+
+
 def date_shape(date: Column | str) -> Column:
     """The date text with every ASCII digit replaced by '9'."""
     return F.regexp_replace(col(date), "[0-9]", "9")

@@ -98,15 +98,3 @@ def latest_copy_where(lines: DataFrame, predicate: Column) -> DataFrame:
     candidates = lines.where(predicate).select(*POSITION).distinct()
     restricted = lines.join(candidates, POSITION, "left_semi")
     return latest_copy(restricted).where(predicate)
-
-
-def loaded_lines(lines: DataFrame) -> DataFrame:
-    """Parse lines as CSV and keep one loadable row per position.
-
-    The copy with the latest landed_at, then greatest value, decides each
-    position; the 21 fields are returned unchanged as text.
-    """
-    chosen = csv_view(latest_copy(lines))
-    return chosen.where(F.col("status").isNull()).select(
-        *POSITION, "landed_at", *loaded_columns()
-    )

@@ -63,7 +63,7 @@ def _key_of(report: str, value: Column) -> Column:
 
 
 def _keyed(report: str, value: Column, status: Column) -> Column:
-    """Finish an outcome: bad dates, then blank keys, then counted."""
+    """Finish a record outcome: bad dates, then blank keys, then counted."""
     key = _key_of(report, value)
     if report == "year":
         status = status.when(~has_year(value), "bad_date")
@@ -73,18 +73,12 @@ def _keyed(report: str, value: Column, status: Column) -> Column:
     return F.struct(status.alias("status"), F.when(status == "counted", key).alias("key"))
 
 
-def line_outcome(report: str, text: Column, fields: Column, csv: bool = False) -> Column:
-    """Outcome of one export line under the legacy rules or, with csv, proper CSV.
+def _line_checks(report: str, text: Column, fields: Column, csv: bool) -> Column:
+    """Checks before the key: blank, bad quotes and headers (CSV), too few fields.
 
-    text is the stripped line and fields its split (null when blank or, for
-    CSV, when quotes are malformed). Legacy lines skip header rows only in the
-    year report; CSV lines skip them in every report.
+    Legacy lines skip header rows only in the year report; CSV lines skip
+    them in every report.
     """
-    value = field(fields, REPORT_FIELD[report])
-    return _keyed(report, value, _line_checks(report, text, fields, csv))
-
-
-def _line_checks(report: str, text: Column, fields: Column, csv: bool) -> Column:
     status = F.when(text == "", "blank")
     if csv:
         status = status.when(fields.isNull(), "bad_quotes")

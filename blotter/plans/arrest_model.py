@@ -19,25 +19,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.text import checked_key, is_arrested, trimmed_code
+from blotter.functions.text import checked_key, incident_time, is_arrested, trimmed_code
 from blotter.plans.versions import current_rows
 from blotter.sources.tables import incident_records
 
 CATEGORIES = ["type", "location", "district", "hour", "weekday"]
 HELD_OUT = 0.2
-# Forms in which incident times are written, tried in this order.
-TIME_FORMATS = ["MM/dd/yyyy hh:mm:ss a", "M/d/yyyy H:mm", "MM/dd/yyyy", "MM/dd/yy"]
-
-
-def incident_time(date: str = "date"):
-    """The incident time from its text, or null when no known form matches."""
-    text = trimmed_code(date)
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS])
 
 
 def arrest_features(records: DataFrame) -> DataFrame:
     """id, the categorical features as text ('?' when unknown) and the arrested label."""
-    at = incident_time()
+    at = incident_time("date")
     rows = records.where(F.col("arrest").isNotNull()).select(
         "id",
         F.coalesce(checked_key("primary_type"), F.lit("?")).alias("type"),

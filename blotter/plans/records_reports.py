@@ -209,3 +209,57 @@ def arrest_value_labels(spark: SparkSession, source: str) -> DataFrame:
     per_value = count_by(incident_records(spark, source), "arrest", name="rows")
     return per_value.select("arrest", "rows", arrest_label("arrest").alias("label"))
 
+
+
+# z for a two-sided 95% interval.
+Z_95 = 1.959963984540054
+
+
+def arrest_rate_by_type(spark: SparkSession, source: str) -> DataFrame:
+    """type, rows, arrested, rate, rate_low, rate_high: arrest rate per lower-cased type.
+
+    rows are the rows with an arrest value (header rows skipped); rate is
+    arrested over rows, with a Wilson score interval at 95%, which stays
+    inside [0, 1] and is honest for rare types.
+    """
+    counts = arrests_by_type(spark, source)
+    n = F.col("total").cast("double")
+    p = F.col("arrested") / n
+    z2 = F.lit(Z_95 * Z_95)
+    centre = (p + z2 / (2 * n)) / (1 + z2 / n)
+    spread = F.lit(Z_95) * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / (1 + z2 / n)
+    return counts.select(
+        "type",
+        F.col("total").alias("rows"),
+        "arrested",
+        p.alias("rate"),
+        (centre - spread).alias("rate_low"),
+        (centre + spread).alias("rate_high"),
+    )
+
+
+def district_block_concentration(spark: SparkSession, source: str) -> DataFrame:
+    """district, rows, blocks, top_block, top_share, hhi: how concentrated each district is.
+
+    top_block holds the most rows (ties to the smallest block); hhi is the
+    sum of squared block shares, 1 when one block holds every row. Block
+    counts are reduced per task before the shuffle, so the hot block costs
+    one row per task.
+    """
+    rows = incident_records(spark, source).where(not_header())
+    keyed = rows.select(trimmed_code("district").alias("district"), trimmed_code("block").alias("block"))
+    per_block = count_by(keyed.where(F.col("district").isNotNull() & F.col("block").isNotNull()), "district", "block", name="n")
+    per_district = per_block.groupBy("district").agg(
+        F.sum("n").cast("long").alias("rows"),
+        F.count(F.lit(1)).alias("blocks"),
+        F.min(F.struct((-F.col("n")).alias("neg"), F.col("block"))).alias("top"),
+        F.sum(F.col("n") * F.col("n")).cast("double").alias("sq"),
+    )
+    return per_district.select(
+        "district",
+        "rows",
+        "blocks",
+        F.col("top.block").alias("top_block"),
+        (-F.col("top.neg") / F.col("rows")).cast("double").alias("top_share"),
+        (F.col("sq") / (F.col("rows") * F.col("rows"))).cast("double").alias("hhi"),
+    )

@@ -25,13 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.csv import DATE
 from blotter.functions.counts import path_segment
 from blotter.operators.aggregates import count_by
-from blotter.operators.lines import POSITION, csv_view, loaded_columns
+from blotter.operators.lines import POSITION, csv_view, legacy_view, loaded_columns
 from blotter.operators.outcomes import with_line_outcomes
-from blotter.plans.arrest_model import TIME_FORMATS
+from blotter.functions.text import incident_time
 from blotter.plans.csv_reports import csv_split_view
 from blotter.plans.saved_counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merge_latest_versions
-from blotter.operators.lines import legacy_view
 from blotter.streaming.landing import (
     DEFAULT_FILES_PER_TRIGGER,
     count_lines_stream,
@@ -253,11 +252,6 @@ def start_saved_counts_merge_stream(
     return [writer.start(), side.start()]
 
 
-def incident_time_column(date: str = "date"):
-    text = F.btrim(F.col(date))
-    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS])
-
-
 def start_incident_day_counts_watermarked(
     spark: SparkSession,
     landing: str,
@@ -276,7 +270,7 @@ def start_incident_day_counts_watermarked(
     """
     stream = landed_lines_stream(spark, landing, files_per_trigger)
     loaded = csv_view(stream).where(F.col("status").isNull()).select(*loaded_columns())
-    timed = loaded.select(incident_time_column("date").alias("incident_at")).where(F.col("incident_at").isNotNull())
+    timed = loaded.select(incident_time("date").alias("incident_at")).where(F.col("incident_at").isNotNull())
     days = (
         timed.withWatermark("incident_at", lateness)
         .groupBy(F.window("incident_at", "1 day"))
