@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import BLOCK, DATE, PRIMARY_TYPE, field
+from blotter.functions.dates import MICROS_PER_DAY, clock_time_utc
 from blotter.functions.text import checked_key, trimmed_code
 from blotter.operators.aggregates import count_by
 from blotter.plans.csv_reports import csv_keyed_lines
@@ -24,11 +25,6 @@ TYPE_RSD = 0.01
 BLOCK_RSD = 0.005
 HOT_SHARE = 0.01
 QUANTILE_ACCURACY = 10_000
-MICROS_PER_DAY = 86_400_000_000
-
-# An incident time written exactly as MM/DD/YYYY hh:mm:ss AM or PM.
-CLOCK_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
-CLOCK_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 
 
 def _blocks(lines: DataFrame) -> DataFrame:
@@ -71,14 +67,12 @@ def approx_landing_lag_quantiles(spark: SparkSession, source: str) -> DataFrame:
     """p50_days, p90_days, p99_days, lines: delay from incident time to landing, in days.
 
     Only dates written exactly as MM/DD/YYYY hh:mm:ss AM/PM that name a real
-    calendar time are used, read as UTC; a future date gives a negative lag.
+    calendar time are used, read as UTC whatever the session time zone; a
+    future date gives a negative lag.
     """
     keyed = csv_keyed_lines(incident_lines(spark, source))
     fields = F.col("fields")
-    date = field(fields, DATE)
-    timed = keyed.where((F.size(fields) >= DATE + 1) & date.rlike(CLOCK_TIME)).select(
-        "landed_at", F.try_to_timestamp(date, F.lit(CLOCK_FORMAT)).alias("at")
-    )
+    timed = keyed.where(F.size(fields) >= DATE + 1).select("landed_at", clock_time_utc(field(fields, DATE)).alias("at"))
     timed = timed.where(F.col("at").isNotNull())
     lag = (F.unix_micros("landed_at") - F.unix_micros("at")) / F.lit(MICROS_PER_DAY)
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)

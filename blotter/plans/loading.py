@@ -13,6 +13,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.dates import utc_day
 from blotter.functions.text import date_shape, has_year, strip_text, year_text
 from blotter.operators.aggregates import count_by
 from blotter.operators.lines import (
@@ -137,7 +138,7 @@ def landing_day_summary(spark: SparkSession, source: str) -> DataFrame:
     neither needs another exchange.
     """
     lines = incident_lines(spark, source).repartition(*POSITION)
-    per_day = lines.groupBy(*POSITION, F.to_date("landed_at").alias("day")).agg(
+    per_day = lines.groupBy(*POSITION, utc_day("landed_at").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"), F.max(F.struct("landed_at", "value")).alias("copy")
     )
     decided = per_day.withColumn("value", F.max("copy").over(Window.partitionBy(*POSITION))["value"])

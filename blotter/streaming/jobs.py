@@ -27,6 +27,7 @@ from blotter.functions.counts import path_segment
 from blotter.operators.aggregates import count_by
 from blotter.operators.lines import POSITION, csv_view, legacy_view, loaded_columns
 from blotter.operators.outcomes import with_line_outcomes
+from blotter.functions.dates import utc_day
 from blotter.functions.text import incident_time
 from blotter.plans.csv_reports import csv_split_view
 from blotter.plans.saved_counts import parsed_count_lines
@@ -154,16 +155,16 @@ def start_landing_day_type_counts_stream(
         record_positions(store, batch_id, run, fresh)
         view = with_line_outcomes(csv_split_view(fresh), ["type"], csv=True).withColumnRenamed("type_outcome", "o")
         counted = view.where(F.col("o.status") == "counted").select(
-            F.to_date("landed_at").alias("day"), F.col("o.key").alias("type")
+            utc_day("landed_at").alias("day"), F.col("o.key").alias("type")
         )
         partial = count_by(counted, "day", "type")
         _fold_totals(store, committed, batch_id, run, partial, ["day", "type"], schema)
         totals = spark.read.schema(schema).parquet(store.path(batch_id, run, TOTALS))
-        newest = fresh.agg(F.max(F.to_date("landed_at"))).scalar()
+        newest = fresh.agg(F.max(utc_day("landed_at"))).scalar()
         earlier = store.read_latest("watermark", "day date", committed, before=batch_id).agg(F.max("day")).scalar()
         closed = totals.where((F.col("day") < newest) & ((F.col("day") >= earlier) | earlier.isNull()))
         closed.write.mode("errorifexists").parquet(store.path(batch_id, run, "closed"))
-        fresh.agg(F.max(F.to_date("landed_at")).alias("day")).write.mode("errorifexists").parquet(
+        fresh.agg(F.max(utc_day("landed_at")).alias("day")).write.mode("errorifexists").parquet(
             store.path(batch_id, run, "watermark")
         )
         fresh.unpersist()
@@ -275,7 +276,7 @@ def start_incident_day_counts_watermarked(
         timed.withWatermark("incident_at", lateness)
         .groupBy(F.window("incident_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.to_date(F.col("window.start")).alias("day"), "lines")
+        .select(utc_day(F.col("window.start")).alias("day"), "lines")
     )
     writer = (
         days.writeStream.outputMode("append")

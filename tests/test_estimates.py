@@ -5,8 +5,6 @@ from pyspark.sql import functions as F
 from blotter.functions.csv import DATE, field
 from blotter.plans.csv_reports import csv_keyed_lines, distinct_incidents_by_type
 from blotter.plans.estimates import (
-    CLOCK_FORMAT,
-    CLOCK_TIME,
     _blocks,
     approx_distinct_blocks,
     approx_distinct_incidents_by_type,
@@ -15,6 +13,9 @@ from blotter.plans.estimates import (
 )
 from blotter.sources.tables import incident_lines
 
+# Strict clock form, checked here with Spark's own date parser as a second reading.
+CLOCK_TIME = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}:[0-9]{2} [AP]M$"
+
 
 def test_distinct_incidents_within_five_percent(spark, medium_tables):
     exact = {r["type"]: r["incidents"] for r in distinct_incidents_by_type(spark, medium_tables).collect()}
@@ -45,7 +46,7 @@ def test_lag_quantiles_rank_error(spark, medium_tables):
     keyed = csv_keyed_lines(incident_lines(spark, medium_tables))
     date = field(F.col("fields"), DATE)
     timed = keyed.where((F.size("fields") >= 3) & date.rlike(CLOCK_TIME)).select(
-        "landed_at", F.try_to_timestamp(date, F.lit(CLOCK_FORMAT)).alias("at")
+        "landed_at", F.try_to_timestamp(date, F.lit("MM/dd/yyyy hh:mm:ss a")).alias("at")
     ).where(F.col("at").isNotNull())
     lags = sorted(
         (r["l"] for r in timed.select(((F.unix_micros("landed_at") - F.unix_micros("at")) / 86400e6).alias("l")).collect())

@@ -84,3 +84,38 @@ def test_arrest_label(spark, value):
 
 def test_date_shape(spark):
     assert one(spark, date_shape, "01/02/2024 10:40:09 AM") == "99/99/9999 99:99:99 AM"
+
+
+@pytest.mark.parametrize(
+    "value, expected",
+    [
+        ("01/02/2024 10:40:09 AM", "2024-01-02 10:40:09"),
+        ("01/02/2024 12:00:00 AM", "2024-01-02 00:00:00"),
+        ("01/02/2024 12:30:00 PM", "2024-01-02 12:30:00"),
+        ("02/29/2024 11:00:00 PM", "2024-02-29 23:00:00"),
+        ("02/30/2024 10:00:00 AM", None),
+        ("13/02/2024 10:00:00 AM", None),
+        ("01/02/2024 00:10:00 AM", None),
+        ("01/02/2024 10:10:60 AM", None),
+        ("1/2/2024 10:10:10 AM", None),
+        ("01/02/2024 10:10:10 am", None),
+        ("01/02/2024", None),
+    ],
+)
+def test_clock_time_is_read_as_utc(spark, value, expected):
+    from blotter.functions.dates import clock_time_utc
+
+    out = spark.createDataFrame([(value,)], "v string").select(
+        F.date_format(F.from_utc_timestamp(clock_time_utc("v"), spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM-dd HH:mm:ss").alias("t")
+    ).first()["t"]
+    assert out == expected
+
+
+def test_utc_day_of_an_instant(spark):
+    import datetime as dt
+
+    from blotter.functions.dates import utc_day
+
+    moment = dt.datetime(2024, 3, 9, 23, 30, tzinfo=dt.timezone.utc)
+    row = spark.createDataFrame([(moment,)], "t timestamp").select(utc_day("t").alias("d")).first()
+    assert row["d"] == dt.date(2024, 3, 9)
