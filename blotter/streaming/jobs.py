@@ -49,6 +49,7 @@ LOADED_SCHEMA = (
     "fbi_code string, x_coordinate string, y_coordinate string, updated_on string, latitude string, "
     "longitude string, location string"
 )
+LOADED_COLUMNS = [c.split()[0] for c in LOADED_SCHEMA.split(", ")]
 VERSIONS_SCHEMA = (
     "id string, file_name string, line_no bigint, landed_at timestamp, versions bigint, "
     "primary_type string, arrest string, updated_on string"
@@ -183,12 +184,10 @@ def start_incident_lines_load_stream(
         fresh = new_positions(store, committed, batch_id, batch)
         record_positions(store, batch_id, run, fresh)
         view = csv_view(fresh)
-        view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns()).write.mode(
-            "errorifexists"
-        ).parquet(store.path(batch_id, run, "loaded"))
-        view.where(F.col("status").isin("bad_quotes", "short")).select(
-            *POSITION, F.col("status").alias("reason")
-        ).write.mode("errorifexists").parquet(store.path(batch_id, run, "quarantine"))
+        loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
+        store.append("loaded", loaded, batch_id, run)
+        bad = view.where(F.col("status").isin("bad_quotes", "short")).select(*POSITION, F.col("status").alias("reason"))
+        store.append("quarantine", bad, batch_id, run)
         fresh.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
@@ -296,7 +295,7 @@ def read_totals(spark: SparkSession, output: str, schema: str = "key string, tot
 
 def read_loaded(spark: SparkSession, output: str) -> DataFrame:
     """The loaded table built by the load stream: every committed batch's rows."""
-    return BatchStore(spark, output).read_all("loaded", LOADED_SCHEMA)
+    return BatchStore(spark, output).read_appended("loaded", LOADED_SCHEMA).select(*LOADED_COLUMNS)
 
 
 def read_current_versions(spark: SparkSession, output: str) -> DataFrame:

@@ -10,8 +10,9 @@ A file may land again. Each (file_name, line_no) position counts once: its
 first landed copy (the least value at equal landed_at). Within a batch the
 first copy is chosen by aggregation; positions already counted by earlier
 batches are removed with an anti-join against the ledger of counted
-positions. The ledger is partitioned by a hash bucket of file_name, and a
-batch reads only the buckets of its own files.
+positions. The ledger is partitioned by a hash bucket of file_name into
+1024 buckets, and a batch reads only the buckets of its own files, so the
+share of the ledger a batch reads is bounded by its file count over 1024.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ from blotter.streaming.store import BatchStore
 
 LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, value string"
 COUNT_LINE_SCHEMA = "file_name string, value string"
-POSITION_SCHEMA = "file_name string, line_no bigint, bucket int"
-LEDGER_BUCKETS = 64
+POSITION_SCHEMA = "file_name string, line_no bigint"
+LEDGER_BUCKETS = 1024
 DEFAULT_FILES_PER_TRIGGER = 8
 
 
@@ -62,8 +63,8 @@ def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, b
     """
     firsts = first_copy(batch).withColumn("bucket", bucket_of("file_name")).persist()
     buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
-    seen = store.read_all("positions", POSITION_SCHEMA, committed, before=batch_id)
-    seen = seen.where(F.col("bucket").isin(buckets)).select(*POSITION)
+    seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets)
+    seen = seen.select(*POSITION)
     fresh = firsts.join(seen, POSITION, "left_anti").persist()
     fresh.count()
     firsts.unpersist()
@@ -72,6 +73,4 @@ def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, b
 
 def record_positions(store: BatchStore, batch_id: int, run: str, fresh: DataFrame) -> None:
     """Add a batch's counted positions to the ledger."""
-    fresh.select(*POSITION, "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
-        store.path(batch_id, run, "positions")
-    )
+    store.append("positions", fresh.select(*POSITION, "bucket"), batch_id, run, bucket="bucket")

@@ -1,16 +1,21 @@
 """Exactly-once outputs of a streaming job, committed per micro-batch.
 
 Structured Streaming replays a micro-batch with the same batch id and the
-same data after a failure. Each attempt writes its outputs to a fresh
-folder, batch=ID/run=RUN/NAME, and the batch counts only once its commit
-marker exists; a replayed batch that was already committed is skipped, and
-an attempt that stopped half way is never read. Nothing is deleted.
+same data after a failure. Each attempt writes its outputs under a fresh
+run id, and the batch counts only once its commit marker exists; a
+replayed batch that was already committed is skipped, and an attempt that
+stopped half way is never read. Nothing is deleted.
+
+Two layouts are used. A snapshot (such as running totals) is written whole
+by each batch to batch=ID/run=RUN/NAME, and readers take the latest
+committed one. An appended output (such as the ledger of counted positions
+or the loaded table) is one table, NAME/[bucket=K/]batch=ID/run=RUN, read
+with a single scan whose partition filters keep committed batches only and,
+for bucketed outputs, only the buckets asked for.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -54,13 +59,41 @@ class BatchStore:
         done = self.committed() if committed is None else committed
         return [self.path(b, r, name) for b, r in sorted(done.items()) if before is None or b < before]
 
-    def read_all(self, name: str, schema: str, committed: dict[int, str] | None = None, before: int | None = None) -> DataFrame:
-        """The union of one output over all committed batches (empty if none)."""
-        found = self.paths(name, committed, before)
-        if not found:
-            return self.spark.createDataFrame([], schema)
-        parts = [self.spark.read.schema(schema).option("basePath", p).parquet(p) for p in found]
-        return reduce(DataFrame.unionByName, parts)
+    def append(self, name: str, df: DataFrame, batch: int, run: str, bucket: str | None = None) -> None:
+        """Add one batch attempt's rows to an appended output."""
+        tagged = df.withColumn("batch", F.lit(batch).cast("long")).withColumn("run", F.lit(run))
+        keys = ([bucket] if bucket else []) + ["batch", "run"]
+        tagged.write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{name}")
+
+    def read_appended(
+        self,
+        name: str,
+        schema: str,
+        committed: dict[int, str] | None = None,
+        before: int | None = None,
+        buckets: list[int] | None = None,
+        bucket: str = "bucket",
+    ) -> DataFrame:
+        """Rows of an appended output from committed batches, optionally only some buckets.
+
+        schema names the data columns; partition columns are added and then
+        pruned by the filters, so uncommitted attempts and other buckets are
+        never read.
+        """
+        done = self.committed() if committed is None else committed
+        keep = [f"{b}/{r}" for b, r in done.items() if before is None or b < before]
+        partitions = ([f"{bucket} int"] if buckets is not None else []) + ["batch long", "run string"]
+        full = f"{schema}, {', '.join(partitions)}"
+        if not keep:
+            return self.spark.createDataFrame([], full)
+        try:
+            table = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
+        except AnalysisException:
+            return self.spark.createDataFrame([], full)
+        table = table.where(F.concat_ws("/", F.col("batch").cast("string"), "run").isin(keep))
+        if buckets is not None:
+            table = table.where(F.col(bucket).isin(buckets))
+        return table
 
     def read_latest(self, name: str, schema: str, committed: dict[int, str] | None = None, before: int | None = None) -> DataFrame:
         """One output of the latest committed batch (empty if none)."""
