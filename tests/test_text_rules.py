@@ -71,7 +71,7 @@ def test_year_text(spark, value, expected):
     assert one(spark, year_text, value) == expected
 
 
-def reference_label(value):
+def expected_label(value):
     if value is None:
         return None
     return "Arrested" if value.lower() == "true" else "Not Arrested"
@@ -79,7 +79,7 @@ def reference_label(value):
 
 @pytest.mark.parametrize("value", ["true", "TRUE", "True", " true", "true ", "Y", "1", "", "false", "Arrest", None])
 def test_arrest_label(spark, value):
-    assert one(spark, arrest_label, value) == reference_label(value)
+    assert one(spark, arrest_label, value) == expected_label(value)
 
 
 def test_date_shape(spark):
