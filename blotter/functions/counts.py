@@ -11,7 +11,7 @@ from blotter.functions.text import col, strip_text
 COUNT_PATTERN = r"^[+-]?[0-9]+$"
 
 
-def count_value(text: Column | str) -> Column:
+def to_count(text: Column | str) -> Column:
     """The 64-bit value of count text, or null when it is not a plain integer.
 
     White space around the text is allowed. '1.5', '1e3', '1_000', non-ASCII

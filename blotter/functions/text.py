@@ -69,7 +69,7 @@ def has_year(date: Column | str) -> Column:
     return F.size(date_parts(date)) >= 3
 
 
-def year_text(date: Column | str) -> Column:
+def year_from_text(date: Column | str) -> Column:
     """Year text of a date: the third '/' part, left-stripped, unvalidated.
 
     '1/2/15' gives '15' and '13/45/2018' gives '2018'. A date with fewer than
@@ -80,8 +80,8 @@ def year_text(date: Column | str) -> Column:
 
 
 def checked_year(date: Column | str) -> Column:
-    """year_text, or null when the date is bad or the year is empty."""
-    y = year_text(date)
+    """year_from_text, or null when the date is bad or the year is empty."""
+    y = year_from_text(date)
     return F.when(y != "", y)
 
 
@@ -90,13 +90,22 @@ def is_arrested(arrest: Column | str) -> Column:
     return fold_case(arrest) == "true"
 
 
+def label_flag(flag: Column | str, yes: str, no: str) -> Column:
+    """yes for the text 'true' in any case, no for any other text, null for null.
+
+    Only the exact word counts: ' true', 'Y' and '1' get no. This is a text
+    comparison, not a cast, because a boolean cast would accept more.
+    """
+    f = col(flag)
+    return F.when(f.isNull(), F.lit(None)).when(fold_case(f) == "true", yes).otherwise(no)
+
+
 def arrest_label(arrest: Column | str) -> Column:
     """'Arrested' for 'true' in any case, 'Not Arrested' for any other text.
 
     A null input gives null, so a missing field is never labelled.
     """
-    a = col(arrest)
-    return F.when(a.isNull(), F.lit(None)).when(is_arrested(a), ARRESTED).otherwise(NOT_ARRESTED)
+    return label_flag(arrest, ARRESTED, NOT_ARRESTED)
 
 
 def trimmed_code(c: Column | str) -> Column:

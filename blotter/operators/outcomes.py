@@ -25,7 +25,7 @@ from blotter.functions.text import (
     has_year,
     report_key,
     usable_key,
-    year_text,
+    year_from_text,
 )
 
 REPORTS = ["type", "location", "year", "arrest"]
@@ -56,7 +56,7 @@ STATUSES = [
 
 def _key_of(report: str, value: Column) -> Column:
     if report == "year":
-        return year_text(value)
+        return year_from_text(value)
     if report == "arrest":
         return arrest_label(value)
     return report_key(value)

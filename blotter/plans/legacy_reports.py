@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import DATE, INCIDENT_FIELDS, field, legacy_fields
-from blotter.functions.text import HEADER_ID, has_year, strip_text
+from blotter.functions.text import HEADER_ID, has_year, report_key, strip_text, usable_key
 from blotter.operators.aggregates import count_by
-from blotter.operators.lines import latest_copy_where, legacy_view
+from blotter.operators.lines import latest_copy_where, legacy_view, with_parsed
+from blotter.operators.records import select_fields
 from blotter.operators.outcomes import REPORTS, explode_outcomes, outcome_columns, with_line_outcomes
 from blotter.sources.reports import replace_report, write_report, write_reports
 from blotter.sources.tables import incident_lines
@@ -80,6 +81,37 @@ def legacy_line_audit(lines: DataFrame) -> DataFrame:
     return audit
 
 
+def audit_records(lines: DataFrame, index: int) -> DataFrame:
+    """One row accounting for every line when counting the lower-cased field at a position.
+
+    lines_read, blank_lines, short_records (too few fields), blank_keys
+    (empty or tab-holding keys), counted and groups (distinct keys), under
+    the legacy line rules with header lines kept as data.
+    """
+    view = legacy_view(lines)
+    key = report_key(field(F.col("fields"), index))
+    status = (
+        F.when(F.col("text") == "", "blank")
+        .when(F.size("fields") <= index, "short")
+        .when(~usable_key(key), "blank_key")
+        .otherwise("counted")
+    )
+    rows = with_parsed(view, status=status, key=key)
+    per_key = count_by(rows, "status", F.when(F.col("status") == "counted", F.col("key")).alias("key"), name="n")
+
+    def rows_with(s: str, name: str):
+        return F.coalesce(F.sum(F.when(F.col("status") == s, F.col("n"))), F.lit(0)).cast("long").alias(name)
+
+    return per_key.agg(
+        F.sum("n").cast("long").alias("lines_read"),
+        rows_with("blank", "blank_lines"),
+        rows_with("short", "short_records"),
+        rows_with("blank_key", "blank_keys"),
+        rows_with("counted", "counted"),
+        F.count_if(F.col("status") == "counted").alias("groups"),
+    )
+
+
 def is_bad_date_line(value: str = "value") -> Column:
     """True for a line the legacy year report skips because its date has no year.
 
@@ -196,10 +228,9 @@ def bad_date_lines(spark: SparkSession, source: str) -> DataFrame:
 
 def legacy_fields_extract(spark: SparkSession, source: str) -> DataFrame:
     """The first twelve comma-split fields of every non-blank line of at least twelve fields."""
-    view = legacy_view(incident_lines(spark, source))
-    fields = F.col("fields")
-    named = [field(fields, i).alias(name) for i, name in enumerate(INCIDENT_FIELDS[:LEGACY_WIDTH])]
-    return view.where(F.size(fields) >= LEGACY_WIDTH).select("file_name", "line_no", *named)
+    view = legacy_view(incident_lines(spark, source)).where(F.size("fields") >= LEGACY_WIDTH)
+    positions = {name: i for i, name in enumerate(INCIDENT_FIELDS[:LEGACY_WIDTH])}
+    return select_fields(view, positions, keep=("file_name", "line_no"))
 
 
 def first_landed_lines(lines: DataFrame, n: int = SAMPLE_LINES) -> DataFrame:

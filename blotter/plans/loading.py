@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import utc_day
-from blotter.functions.text import date_shape, has_year, strip_text, year_text
+from blotter.functions.text import date_shape, has_year, strip_text, year_from_text
 from blotter.operators.aggregates import count_by
 from blotter.operators.lines import (
     POSITION,
@@ -192,5 +192,5 @@ def date_shape_profile(spark: SparkSession, source: str) -> DataFrame:
     """
     loaded = load(incident_lines(spark, source))
     shapes = count_by(loaded.select(date_shape("date").alias("shape")), "shape", name="lines")
-    readable = has_year(F.col("shape")) & (year_text(F.col("shape")) != "")
+    readable = has_year(F.col("shape")) & (year_from_text(F.col("shape")) != "")
     return shapes.select("shape", "lines", F.coalesce(readable, F.lit(False)).alias("has_year"))

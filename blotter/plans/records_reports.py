@@ -33,14 +33,24 @@ def not_header():
     return ~F.col("id").eqNullSafe(HEADER_ID)
 
 
+def counted_keys(records: DataFrame, report: str) -> DataFrame:
+    """The key of every counted row of one report over a table of named incident fields."""
+    rows = with_parsed(records, o=record_outcome(report))
+    return rows.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key"))
+
+
+def count_incidents(records: DataFrame, report: str) -> DataFrame:
+    """key, total for one report ('type', 'location', 'year' or 'arrest') over any table of named incident fields."""
+    return count_by(counted_keys(records, report), "key")
+
+
 def record_keys(spark: SparkSession, source: str, report: str) -> DataFrame:
     """The key of every counted row of one report, one row per table row."""
-    rows = with_parsed(incident_records(spark, source), o=record_outcome(report))
-    return rows.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key"))
+    return counted_keys(incident_records(spark, source), report)
 
 
 def _report(spark: SparkSession, source: str, report: str) -> DataFrame:
-    return count_by(record_keys(spark, source, report), "key")
+    return count_incidents(incident_records(spark, source), report)
 
 
 def incidents_by_type(spark: SparkSession, source: str) -> DataFrame:

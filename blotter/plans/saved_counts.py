@@ -13,29 +13,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.counts import count_line_reason, count_value, path_segment, split_count_line
+from blotter.functions.counts import path_segment
+from blotter.operators.counts import parsed_count_lines
 from blotter.operators.aggregates import source_counts, sum_by
+from blotter.operators.records import drop_malformed_counts
 from blotter.plans.legacy_reports import legacy_outcomes
 from blotter.sources.reports import replace_report, write_reports
 from blotter.sources.tables import count_lines, incident_lines
 
 
-def parsed_count_lines(lines: DataFrame) -> DataFrame:
-    """Saved lines with key, n and reason (null for a valid line) added."""
-    parts = split_count_line("value")
-    n = count_value(parts["rest"])
-    reason = count_line_reason(parts["text"], parts["tab"], parts["key"], n)
-    return lines.select(
-        "*",
-        parts["key"].alias("key"),
-        n.alias("n"),
-        reason.alias("reason"),
-    )
-
-
 def valid_counts(lines: DataFrame) -> DataFrame:
     """file_name, key, n for every valid saved line, repeats repeated."""
-    return parsed_count_lines(lines).where(F.col("reason").isNull()).select("file_name", "key", "n")
+    parsed = parsed_count_lines(lines).where(F.col("reason").isNull())
+    return drop_malformed_counts(parsed).select("file_name", "key", "n")
 
 
 def saved_counts_parse(spark: SparkSession, source: str) -> DataFrame:

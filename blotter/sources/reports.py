@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.records import order_by_key
 from blotter.sources.versions import current_path, write_version
 
 
@@ -25,7 +26,7 @@ def report_lines(report: DataFrame, key: str = "key", total: str = "total") -> D
     bad = k.contains("\t") | k.contains("\n") | k.contains("\r")
     checked = F.when(bad, F.raise_error(F.concat(F.lit("report key holds a tab or newline: "), k))).otherwise(k)
     line = F.concat_ws("\t", checked, F.col(total).cast("string")).alias("value")
-    return report.orderBy(key).select(line)
+    return order_by_key(report, key).select(line)
 
 
 def write_report(report: DataFrame, path: str, mode: str = "errorifexists", key: str = "key", total: str = "total") -> None:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import INCIDENT_FIELDS
+from blotter.operators.counts import parsed_count_lines
+from blotter.operators.records import drop_header_rows
 from blotter.operators.lines import csv_view, legacy_view, loaded_columns
 
 
@@ -25,6 +27,16 @@ def read_count_files(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path)
 
 
+def read_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Saved key<TAB>count result files as (key, n) rows, malformed lines dropped.
+
+    Each line is stripped and split at its first tab; the key keeps trailing
+    spaces and the count must be a plain 64-bit integer.
+    """
+    parsed = parsed_count_lines(read_count_files(spark, path))
+    return parsed.where(F.col("reason").isNull()).select("key", "n")
+
+
 def read_incidents(spark: SparkSession, path: str, quoted: bool = True, header: bool = True) -> DataFrame:
     """Comma-separated incident files as a table of named text fields.
 
@@ -40,8 +52,8 @@ def read_incidents(spark: SparkSession, path: str, quoted: bool = True, header:
     else:
         view = legacy_view(lines).where(F.col("fields").isNotNull())
     if header:
-        view = view.where(~F.get("fields", 0).eqNullSafe("ID"))
+        view = drop_header_rows(view, F.get("fields", 0))
     return view.select("file_name", *loaded_columns())
 
 
-__all__ = ["INCIDENT_FIELDS", "read_count_files", "read_incidents", "read_lines"]
+__all__ = ["INCIDENT_FIELDS", "read_count_files", "read_counts", "read_incidents", "read_lines"]

@@ -30,7 +30,7 @@ from blotter.operators.outcomes import with_line_outcomes
 from blotter.functions.dates import utc_day
 from blotter.functions.text import incident_time
 from blotter.plans.csv_reports import csv_split_view
-from blotter.plans.saved_counts import parsed_count_lines
+from blotter.operators.counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merge_latest_versions
 from blotter.streaming.landing import (
     DEFAULT_FILES_PER_TRIGGER,

@@ -2,7 +2,7 @@
 
 import pytest
 
-from blotter.plans.saved_counts import parsed_count_lines
+from blotter.operators.counts import parsed_count_lines
 from blotter.operators.aggregates import sum_by
 
 # Made-up saved result lines for the test, including malformed ones.

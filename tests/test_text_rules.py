@@ -10,7 +10,7 @@ from blotter.functions.text import (
     date_shape,
     report_key,
     strip_text,
-    year_text,
+    year_from_text,
 )
 
 
@@ -68,7 +68,7 @@ def test_unusable_keys_are_null(spark, value):
     ],
 )
 def test_year_text(spark, value, expected):
-    assert one(spark, year_text, value) == expected
+    assert one(spark, year_from_text, value) == expected
 
 
 def expected_label(value):
