@@ -30,13 +30,14 @@ def clock_time_utc(text: Column | str) -> Column:
     seconds up to 59, and a day that exists in its month.
     """
     t = col(text)
+    parts = F.split(t, "[/ :]", -1)
 
     def part(i: int) -> Column:
-        return F.regexp_extract(t, CLOCK_PATTERN, i).try_cast("int")
+        return F.get(parts, i).try_cast("int")
 
-    hour12, minute, second = part(4), part(5), part(6)
-    pm = F.regexp_extract(t, CLOCK_PATTERN, 7) == "P"
+    hour12, minute, second = part(3), part(4), part(5)
+    pm = F.get(parts, 6) == "PM"
     hour = (hour12 % 12) + F.when(pm, 12).otherwise(0)
     valid = t.rlike(CLOCK_PATTERN) & hour12.between(1, 12) & (second <= 59)
-    moment = F.try_make_timestamp(part(3), part(1), part(2), hour, minute, second, F.lit("UTC"))
+    moment = F.try_make_timestamp(part(2), part(0), part(1), hour, minute, second, F.lit("UTC"))
     return F.when(valid, moment)

@@ -165,9 +165,8 @@ def start_landing_day_type_counts_stream(
         earlier = store.read_latest("watermark", "day date", committed, before=batch_id).agg(F.max("day")).scalar()
         closed = totals.where((F.col("day") < newest) & ((F.col("day") >= earlier) | earlier.isNull()))
         closed.write.mode("errorifexists").parquet(store.path(batch_id, run, "closed"))
-        fresh.agg(F.max(utc_day("landed_at")).alias("day")).write.mode("errorifexists").parquet(
-            store.path(batch_id, run, "watermark")
-        )
+        latest_day = spark.range(1).select(F.greatest(newest, earlier).alias("day"))
+        latest_day.write.mode("errorifexists").parquet(store.path(batch_id, run, "watermark"))
         fresh.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
