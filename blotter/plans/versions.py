@@ -41,6 +41,18 @@ def latest_versions(loaded: DataFrame) -> DataFrame:
     return _version_rows(grouped)
 
 
+def merged_versions(versions: DataFrame) -> DataFrame:
+    """One row per id from several rows of latest_versions columns.
+
+    The row with the latest version wins and version counts add up, so
+    latest versions of disjoint sets of positions merge into the latest
+    versions of their union, in any grouping and order.
+    """
+    best = F.max(F.struct(*VERSION_ORDER, *KEPT_FIELDS)).alias("v")
+    grouped = versions.groupBy("id").agg(best, F.sum("versions").cast("long").alias("versions"))
+    return _version_rows(grouped)
+
+
 def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     """Fold the latest versions of a batch of new positions into a current table.
 
@@ -48,10 +60,7 @@ def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
     positions the current table has not seen. A row is replaced when the
     batch brings a later version, and versions add up.
     """
-    both = current.unionByName(batch)
-    best = F.max(F.struct(*VERSION_ORDER, *KEPT_FIELDS)).alias("v")
-    grouped = both.groupBy("id").agg(best, F.sum("versions").cast("long").alias("versions"))
-    return _version_rows(grouped)
+    return merged_versions(current.unionByName(batch))
 
 
 def latest_incident_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

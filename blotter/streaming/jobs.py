@@ -31,7 +31,7 @@ from blotter.functions.dates import utc_day
 from blotter.functions.text import incident_time
 from blotter.plans.csv_reports import csv_split_view
 from blotter.operators.counts import parsed_count_lines
-from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merge_latest_versions
+from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
 from blotter.streaming.landing import (
     DEFAULT_FILES_PER_TRIGGER,
     count_lines_stream,
@@ -196,7 +196,14 @@ def start_incident_lines_load_stream(
 def start_latest_incident_versions_stream(
     spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER
 ):
-    """Merge each batch's latest version per incident id into the current-state table."""
+    """Keep the latest version of each incident id as files land.
+
+    Each batch appends only its own latest version per id, over positions no
+    earlier batch counted, so a batch writes in proportion to its input.
+    Readers merge the committed deltas with one aggregation: the version
+    with the latest landed_at, then file_name, then line_no, wins, and the
+    version counts add up (each position is counted once).
+    """
     store = BatchStore(spark, output)
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
@@ -204,9 +211,7 @@ def start_latest_incident_versions_stream(
         record_positions(store, batch_id, run, fresh)
         view = csv_view(fresh)
         loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
-        current = store.read_latest("current", VERSIONS_SCHEMA, committed, before=batch_id)
-        merged = merge_latest_versions(current, latest_versions(loaded)).select(*VERSION_COLUMNS)
-        merged.write.mode("errorifexists").parquet(store.path(batch_id, run, "current"))
+        store.append("versions", latest_versions(loaded), batch_id, run)
         fresh.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
@@ -298,5 +303,6 @@ def read_loaded(spark: SparkSession, output: str) -> DataFrame:
 
 
 def read_current_versions(spark: SparkSession, output: str) -> DataFrame:
-    """The current-state table of the latest-versions stream."""
-    return BatchStore(spark, output).read_latest("current", VERSIONS_SCHEMA)
+    """The current-state table of the latest-versions stream: committed deltas merged per id."""
+    deltas = BatchStore(spark, output).read_appended("versions", VERSIONS_SCHEMA).select(*VERSION_COLUMNS)
+    return merged_versions(deltas).select(*VERSION_COLUMNS)

@@ -51,3 +51,14 @@ def test_merging_halves_equals_merging_whole(spark, odd_tables):
     left, right = valid.where(F.col("file_name") < "saved/by_type"), valid.where(F.col("file_name") >= "saved/by_type")
     halves = sum_by(left, ["key"], "n").unionByName(sum_by(right, ["key"], "n")).withColumnRenamed("total", "n")
     assert rows(sum_by(halves, ["key"], "n")) == rows(saved_counts_merge(spark, odd_tables))
+
+
+def test_latest_versions_of_halves_merge_into_the_whole(spark, odd_tables):
+    from blotter.plans.loading import load
+    from blotter.plans.versions import latest_versions, merge_latest_versions
+
+    loaded = load(incident_lines(spark, odd_tables))
+    early = loaded.where(F.col("landed_at") < F.lit("2024-07-01 00:00:00").cast("timestamp"))
+    late = loaded.where(F.col("landed_at") >= F.lit("2024-07-01 00:00:00").cast("timestamp"))
+    merged = merge_latest_versions(latest_versions(early), latest_versions(late))
+    assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, latest_versions(loaded).collect()))
