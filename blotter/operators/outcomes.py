@@ -1,8 +1,9 @@
 """What each of the four reports makes of one line or one record.
 
 An outcome is a struct of (status, key). status says why the row is left
-out, or 'counted'; key is set only for counted rows. Reports count the
-counted keys and audits count the statuses, so both always agree.
+out ('blank', 'bad_quotes', 'short', 'header', 'missing_field', 'bad_date',
+'blank_key'), or 'counted'. Reports count the keys of counted rows and
+audits count the statuses, so both always agree.
 
 Reports and the field each one reads:
 
@@ -18,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.csv import ARREST, DATE, LOCATION, PRIMARY_TYPE, field
-from blotter.operators.lines import with_parsed
 from blotter.functions.text import (
     HEADER_ID,
     arrest_label,
@@ -27,6 +27,7 @@ from blotter.functions.text import (
     usable_key,
     year_from_text,
 )
+from blotter.operators.lines import with_parsed
 
 REPORTS = ["type", "location", "year", "arrest"]
 
@@ -42,17 +43,6 @@ REPORT_COLUMN = {
     "arrest": "arrest",
 }
 
-STATUSES = [
-    "blank",
-    "bad_quotes",
-    "short",
-    "header",
-    "missing_field",
-    "bad_date",
-    "blank_key",
-    "counted",
-]
-
 
 def _key_of(report: str, value: Column) -> Column:
     if report == "year":
