@@ -270,13 +270,17 @@ def start_incident_day_counts_watermarked(
     The event time is the incident time of each loadable line. A day is
     closed and written once the watermark (the latest incident time seen,
     less the lateness) passes its end; an incident older than the
-    watermark when it arrives is dropped. Output: day, lines.
+    watermark when it arrives is dropped. A file position counts once: a
+    copy landing again within the lateness is dropped as a duplicate (the
+    state for it expires with the watermark), and a later copy is too late
+    anyway. Output: day, lines.
     """
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    loaded = csv_view(stream).where(F.col("status").isNull()).select(*loaded_columns())
-    timed = loaded.select(incident_time("date").alias("incident_at")).where(F.col("incident_at").isNotNull())
+    loaded = csv_view(stream).where(F.col("status").isNull()).select(*POSITION, *loaded_columns())
+    timed = loaded.select(*POSITION, incident_time("date").alias("incident_at")).where(F.col("incident_at").isNotNull())
     days = (
         timed.withWatermark("incident_at", lateness)
+        .dropDuplicatesWithinWatermark(POSITION)
         .groupBy(F.window("incident_at", "1 day"))
         .agg(F.count(F.lit(1)).alias("lines"))
         .select(utc_day(F.col("window.start")).alias("day"), "lines")
