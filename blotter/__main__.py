@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     python -m blotter JOB --source TABLES [--output FOLDER] [--since "YYYY-MM-DD HH:MM:SS"] [--show N]
+    python -m blotter stream NAME --landing FOLDER --checkpoint FOLDER --output FOLDER [--keep-running]
     python -m blotter list
 
 Jobs that write files take --output; every job prints its first rows with
@@ -41,7 +42,38 @@ def jobs() -> dict:
     return found
 
 
+def streams() -> dict:
+    from blotter.streaming import jobs as stream_jobs
+
+    prefix = "start_"
+    return {
+        name[len(prefix):]: fn
+        for name, fn in inspect.getmembers(stream_jobs, inspect.isfunction)
+        if name.startswith(prefix)
+    }
+
+
+def run_stream(argv: list[str]) -> int:
+    parser = argparse.ArgumentParser(prog="blotter stream", description="Start a streaming job")
+    parser.add_argument("name", choices=sorted(streams()))
+    parser.add_argument("--landing", required=True, help="folder the landed files arrive in")
+    parser.add_argument("--checkpoint", required=True, help="folder for the stream's progress")
+    parser.add_argument("--output", required=True, help="output folder")
+    parser.add_argument("--keep-running", action="store_true", help="keep polling instead of stopping when caught up")
+    args = parser.parse_args(argv)
+    from blotter.session import build_session
+
+    spark = build_session(f"blotter-stream-{args.name}")
+    started = streams()[args.name](spark, args.landing, args.checkpoint, args.output, available_now=not args.keep_running)
+    for query in started if isinstance(started, list) else [started]:
+        query.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv[:1] == ["stream"]:
+        return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="blotter", description="Incident report jobs on Spark")
     parser.add_argument("job", help="job name, or 'list'")
     parser.add_argument("--source", help="folder holding the Parquet tables")
@@ -53,6 +85,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "list":
         for name in sorted(registry):
             print(name)
+        for name in sorted(streams()):
+            print(f"stream {name}")
         return 0
     if args.job not in registry or not args.source:
         parser.error("unknown job or missing --source; try 'list'")

@@ -35,12 +35,3 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         return configured
     return spark.sparkContext.getCheckpointDir()
-
-
-def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder; raises when the session has none."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder

@@ -106,3 +106,15 @@ def test_command_line_lists_and_runs(spark, small_tables, tmp_path, capsys):
     out = str(tmp_path / "cli")
     assert main(["type_report_since", "--source", small_tables, "--since", "2024-07-01 00:00:00", "--output", out]) == 0
     assert lines_of(out)
+
+
+def test_command_line_starts_a_stream(spark, small_tables, tmp_path):
+    from blotter.sources.tables import incident_lines
+    from blotter.streaming.jobs import read_totals
+
+    landing = str(tmp_path / "landing")
+    incident_lines(spark, small_tables).write.parquet(landing)
+    out = str(tmp_path / "out")
+    code = main(["stream", "type_counts_stream", "--landing", landing, "--checkpoint", str(tmp_path / "cp"), "--output", out])
+    assert code == 0
+    assert read_totals(spark, out).count() > 0
