@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.session import checkpoint_dir
+
 CHECKPOINT_EVERY = 4
 MAX_ROUNDS = 200
 
@@ -24,10 +26,9 @@ def materialized(df: DataFrame) -> DataFrame:
 
 def _checkpointed(df: DataFrame, keep: bool = False) -> DataFrame:
     spark = df.sparkSession
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = checkpoint_dir(spark)
     if folder:
         spark.sparkContext.setCheckpointDir(folder)
-    if spark.sparkContext.getCheckpointDir():
         cached = df.persist()
         saved = cached.checkpoint(eager=True)
         cached.unpersist()
