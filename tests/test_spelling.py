@@ -49,6 +49,8 @@ def brute_force(keys):
     return {k: (min(g), len(g)) for g in groups.values() for k in g}
 
 
+# Made-up report keys for the test: near spellings, accents, short words,
+# punctuation-only keys and mixed-direction prefixes.
 KEYS = [
     "crim mischief",
     "criminal mischief",
