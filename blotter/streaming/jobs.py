@@ -35,6 +35,7 @@ from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_vers
 from blotter.streaming.landing import (
     DEFAULT_FILES_PER_TRIGGER,
     count_lines_stream,
+    POSITION_SCHEMA,
     landed_lines_stream,
     new_positions,
     record_positions,
@@ -67,8 +68,23 @@ def _start(
     return writer.start()
 
 
-def _exactly_once(store: BatchStore, process: Callable[[DataFrame, int, str, dict[int, str]], None]):
-    """Wrap a batch handler so each batch id commits at most once."""
+# Appended outputs are folded into a compacted base every this many batches.
+COMPACT_EVERY = 50
+LEDGER = [("positions", POSITION_SCHEMA, "bucket", None)]
+QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string"
+
+
+def _exactly_once(
+    store: BatchStore,
+    process: Callable[[DataFrame, int, str, dict[int, str]], None],
+    appended: list | None = None,
+    compact_every: int = COMPACT_EVERY,
+):
+    """Wrap a batch handler so each batch id commits at most once.
+
+    After every compact_every committed batches, each appended output
+    (name, schema, bucket column, combine) is folded into a new base.
+    """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         committed = store.committed()
@@ -77,6 +93,9 @@ def _exactly_once(store: BatchStore, process: Callable[[DataFrame, int, str, dic
         run = store.new_attempt()
         process(batch, batch_id, run, committed)
         store.commit(batch_id, run)
+        if appended and (batch_id + 1) % compact_every == 0:
+            for name, schema, bucket, combine in appended:
+                store.compact(name, schema, bucket=bucket, combine=combine)
 
     return handle
 
@@ -97,6 +116,7 @@ def _line_report_stream(
     rejects: bool,
     available_now: bool,
     files_per_trigger: int,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     store = BatchStore(spark, output)
     schema = "key string, total bigint"
@@ -116,31 +136,47 @@ def _line_report_stream(
         fresh.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    return _start(stream, _exactly_once(store, process), checkpoint, available_now)
+    return _start(stream, _exactly_once(store, process, LEDGER, compact_every), checkpoint, available_now)
 
 
-def start_type_counts_stream(spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def start_type_counts_stream(
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+):
     """Legacy by-type counts; a file_name already processed adds nothing."""
-    return _line_report_stream(spark, landing, checkpoint, output, "type", False, False, available_now, files_per_trigger)
+    return _line_report_stream(
+        spark, landing, checkpoint, output, "type", False, False, available_now, files_per_trigger, compact_every
+    )
 
 
-def start_arrest_counts_stream(spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def start_arrest_counts_stream(
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+):
     """Legacy Arrested and Not Arrested counts."""
-    return _line_report_stream(spark, landing, checkpoint, output, "arrest", False, False, available_now, files_per_trigger)
+    return _line_report_stream(
+        spark, landing, checkpoint, output, "arrest", False, False, available_now, files_per_trigger, compact_every
+    )
 
 
-def start_year_counts_stream(spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def start_year_counts_stream(
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+):
     """Legacy per-year counts; late incidents count into their old years, bad-date lines are kept aside."""
-    return _line_report_stream(spark, landing, checkpoint, output, "year", False, True, available_now, files_per_trigger)
+    return _line_report_stream(
+        spark, landing, checkpoint, output, "year", False, True, available_now, files_per_trigger, compact_every
+    )
 
 
-def start_location_counts_stream(spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER):
+def start_location_counts_stream(
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+):
     """Per-location counts under proper CSV parsing."""
-    return _line_report_stream(spark, landing, checkpoint, output, "location", True, False, available_now, files_per_trigger)
+    return _line_report_stream(
+        spark, landing, checkpoint, output, "location", True, False, available_now, files_per_trigger, compact_every
+    )
 
 
 def start_landing_day_type_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
 ):
     """Counts per landing day and lower-cased type (CSV rules), by each position's first landing.
 
@@ -170,11 +206,11 @@ def start_landing_day_type_counts_stream(
         fresh.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    return _start(stream, _exactly_once(store, process), checkpoint, available_now)
+    return _start(stream, _exactly_once(store, process, LEDGER, compact_every), checkpoint, available_now)
 
 
 def start_incident_lines_load_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
 ):
     """Append each batch's loadable positions to the loaded table; quarantine bad quotes and short lines."""
     store = BatchStore(spark, output)
@@ -189,12 +225,13 @@ def start_incident_lines_load_stream(
         store.append("quarantine", bad, batch_id, run)
         fresh.unpersist()
 
+    appended = [*LEDGER, ("loaded", LOADED_SCHEMA, None, None), ("quarantine", QUARANTINE_SCHEMA, None, None)]
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    return _start(stream, _exactly_once(store, process), checkpoint, available_now)
+    return _start(stream, _exactly_once(store, process, appended, compact_every), checkpoint, available_now)
 
 
 def start_latest_incident_versions_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
 ):
     """Keep the latest version of each incident id as files land.
 
@@ -214,8 +251,12 @@ def start_latest_incident_versions_stream(
         store.append("versions", latest_versions(loaded), batch_id, run)
         fresh.unpersist()
 
+    def combine(rows: DataFrame) -> DataFrame:
+        return merged_versions(rows).select(*VERSION_COLUMNS)
+
+    appended = [*LEDGER, ("versions", VERSIONS_SCHEMA, None, combine)]
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    return _start(stream, _exactly_once(store, process), checkpoint, available_now)
+    return _start(stream, _exactly_once(store, process, appended, compact_every), checkpoint, available_now)
 
 
 def start_saved_counts_merge_stream(

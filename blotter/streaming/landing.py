@@ -63,7 +63,7 @@ def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, b
     """
     firsts = first_copy(batch).withColumn("bucket", bucket_of("file_name")).persist()
     buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
-    seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets)
+    seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets, bucket="bucket")
     seen = seen.select(*POSITION)
     fresh = firsts.join(seen, POSITION, "left_anti").persist()
     fresh.count()

@@ -9,13 +9,18 @@ stopped half way is never read. Nothing is deleted.
 Two layouts are used. A snapshot (such as running totals) is written whole
 by each batch to batch=ID/run=RUN/NAME, and readers take the latest
 committed one. An appended output (such as the ledger of counted positions
-or the loaded table) is one table, NAME/[bucket=K/]batch=ID/run=RUN, read
-with a single scan whose partition filters keep committed batches only and,
-for bucketed outputs, only the buckets asked for.
+or the loaded table) gets one folder per batch, NAME/batch=ID/run=RUN,
+optionally split into bucket=K folders. Every so often the committed
+batches are folded into a compacted base, _bases/NAME/upto=ID/run=RUN,
+committed by its own marker under _base_commits/NAME; readers list only the latest base and the
+committed batch folders after it, so reads do not grow with the age of
+the stream.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -23,6 +28,8 @@ from pyspark.sql.utils import AnalysisException
 from blotter.sources.versions import new_run_id
 
 COMMITS = "_commits"
+BASES = "_bases"
+BASE_COMMITS = "_base_commits"
 
 
 class BatchStore:
@@ -60,10 +67,24 @@ class BatchStore:
         return [self.path(b, r, name) for b, r in sorted(done.items()) if before is None or b < before]
 
     def append(self, name: str, df: DataFrame, batch: int, run: str, bucket: str | None = None) -> None:
-        """Add one batch attempt's rows to an appended output."""
-        tagged = df.withColumn("batch", F.lit(batch).cast("long")).withColumn("run", F.lit(run))
-        keys = ([bucket] if bucket else []) + ["batch", "run"]
-        tagged.write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{name}")
+        """Add one batch attempt's rows to an appended output, at NAME/batch=ID/run=RUN."""
+        writer = df.write.mode("errorifexists")
+        if bucket:
+            writer = writer.partitionBy(bucket)
+        writer.parquet(f"{self.root}/{name}/batch={batch}/run={run}")
+
+    def _base(self, name: str, before: int | None) -> tuple[int, str] | None:
+        """(upto, run) of the latest committed compacted base below a batch id, if any."""
+        try:
+            markers = self.spark.read.text(f"{self.root}/{BASE_COMMITS}/{name}/*")
+        except AnalysisException:
+            return None
+        parts = F.split("value", ",")
+        rows = markers.select(parts[0].cast("long").alias("upto"), parts[1].alias("run"))
+        if before is not None:
+            rows = rows.where(F.col("upto") < before)
+        best = rows.orderBy(F.col("upto").desc()).first()
+        return (int(best["upto"]), best["run"]) if best else None
 
     def read_appended(
         self,
@@ -72,29 +93,73 @@ class BatchStore:
         committed: dict[int, str] | None = None,
         before: int | None = None,
         buckets: list[int] | None = None,
-        bucket: str = "bucket",
+        bucket: str | None = None,
     ) -> DataFrame:
-        """Rows of an appended output from committed batches, optionally only some buckets.
+        """Rows of an appended output from committed batches (below before, if given).
 
-        schema names the data columns; partition columns are added and then
-        pruned by the filters, so uncommitted attempts and other buckets are
-        never read.
+        The latest compacted base is read together with the committed batch
+        folders after it; only those folders are listed. For a bucketed
+        output, bucket names its bucket column and buckets, when given,
+        keeps only those buckets, pruning the other bucket folders.
         """
         done = self.committed() if committed is None else committed
-        keep = [f"{b}/{r}" for b, r in done.items() if before is None or b < before]
-        partitions = ([f"{bucket} int"] if buckets is not None else []) + ["batch long", "run string"]
-        full = f"{schema}, {', '.join(partitions)}"
-        if not keep:
-            return self.spark.createDataFrame([], full)
-        try:
-            table = self.spark.read.schema(full).parquet(f"{self.root}/{name}")
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
-        table = table.where(F.concat_ws("/", F.col("batch").cast("string"), "run").isin(keep))
-        if buckets is not None:
+        base = self._base(name, before)
+        after = base[0] if base else -1
+        keep = sorted(b for b in done if b > after and (before is None or b < before))
+        full = f"{schema}, {bucket} int" if bucket else schema
+        columns = [c.split()[0] for c in full.split(", ")]
+        parts: list[DataFrame] = []
+        if base:
+            path = f"{self.root}/{BASES}/{name}/upto={base[0]}/run={base[1]}"
+            parts.append(self.spark.read.schema(full).option("basePath", path).parquet(path).select(*columns))
+        if keep:
+            folders = [f"{self.root}/{name}/batch={b}/run={done[b]}" for b in keep]
+            reader = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}")
+            parts.append(reader.parquet(*folders).select(*columns))
+        if not parts:
+            table = self.spark.createDataFrame([], full)
+        elif len(parts) == 1:
+            table = parts[0]
+        else:
+            table = parts[0].unionByName(parts[1])
+        if bucket and buckets is not None:
             table = table.where(F.col(bucket).isin(buckets))
         return table
 
+    def compact(
+        self,
+        name: str,
+        schema: str,
+        bucket: str | None = None,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> int | None:
+        """Fold the latest base and the committed batches after it into a new base.
+
+        combine, when given, reduces the rows (for example to one row per
+        key); it must give the same result for any split of its input. The
+        new base counts only once its marker is written, so a stop half way
+        leaves the old base and the batch folders in charge. Returns the
+        last batch id folded in, or None when there was nothing to fold.
+        """
+        done = self.committed()
+        if not done:
+            return None
+        upto = max(done)
+        base = self._base(name, None)
+        if base and base[0] >= upto:
+            return None
+        rows = self.read_appended(name, schema, done, before=upto + 1, bucket=bucket)
+        if combine:
+            rows = combine(rows)
+        run = new_run_id()
+        writer = rows.write.mode("errorifexists")
+        if bucket:
+            writer = writer.partitionBy(bucket)
+        writer.parquet(f"{self.root}/{BASES}/{name}/upto={upto}/run={run}")
+        marker = self.spark.createDataFrame([(f"{upto},{run}",)], "value string").coalesce(1)
+        marker.write.mode("errorifexists").text(f"{self.root}/{BASE_COMMITS}/{name}/{upto:012d}-{run}")
+        return upto
+
     def read_latest(self, name: str, schema: str, committed: dict[int, str] | None = None, before: int | None = None) -> DataFrame:
         """One output of the latest committed batch (empty if none)."""
         found = self.paths(name, committed, before)
