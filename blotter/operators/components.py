@@ -4,7 +4,8 @@ Vertices are (part, key) rows and edges (part, src, dst) rows; components
 never cross parts. Each vertex starts labelled with its own key and takes
 the smallest label among its neighbours until no label changes, so every
 component ends labelled with its smallest key in code-point order. Each
-round is one join and one aggregation; the lineage is cut every few rounds
+round is one join (labels offered along edges) and one aggregation over
+the vertex's own label and its offers; the lineage is cut every few rounds
 with a reliable checkpoint when the session names a checkpoint folder.
 """
 
@@ -49,12 +50,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, part: str = "rep
     previous: DataFrame | None = None
     for round_no in range(1, MAX_ROUNDS + 1):
         offered = both.join(labels.withColumnRenamed("key", "dst"), [part, "dst"]).select(
-            part, F.col("src").alias("key"), F.col("group").alias("offer")
+            part, F.col("src").alias("key"), F.col("group").alias("offer"), F.lit(None).cast("string").alias("own")
+        )
+        own = labels.select(part, "key", F.col("group").alias("offer"), F.col("group").alias("own"))
+        updated = own.unionByName(offered).groupBy(part, "key").agg(
+            F.min("offer").alias("group"), F.max("own").alias("before")
         )
-        best = offered.groupBy(part, "key").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, [part, "key"], "left").select(
-            part, "key", F.least("group", F.coalesce("offer", "group")).alias("group"), "group"
-        ).toDF(part, "key", "group", "before")
         if round_no % CHECKPOINT_EVERY == 0:
             updated = _checkpointed(updated)
         else:
