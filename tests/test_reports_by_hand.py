@@ -66,3 +66,16 @@ def test_audit_accounts_for_every_line(lines):
 
 def test_empty_input_gives_no_rows(lines):
     assert legacy_report(lines.limit(0), "type").count() == 0
+
+
+@pytest.mark.parametrize("quoted, header, expected", [(True, True, CSV), (False, False, LEGACY)])
+def test_text_files_through_named_columns(spark, tmp_path, quoted, header, expected):
+    from blotter.plans.records_reports import count_incidents
+    from blotter.sources.text_files import read_incidents
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    (folder / "export.csv").write_text("\n".join(LINES) + "\n", encoding="utf-8")
+    records = read_incidents(spark, str(folder), quoted=quoted, header=header)
+    for report, totals in expected.items():
+        assert as_dict(count_incidents(records, report)) == totals, report
