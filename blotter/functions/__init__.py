@@ -1,0 +1 @@
+"""Column expressions: white space, report keys, years, labels, line splits, counts, dates."""

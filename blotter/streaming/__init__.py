@@ -1,0 +1 @@
+"""Structured Streaming jobs that keep reports and tables current as files land."""
