@@ -1,31 +1,25 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Vertices are (part, key) rows and edges (part, src, dst) rows; components
-never cross parts. Each vertex starts labelled with its own key and takes
-the smallest label among its neighbours until no label changes, so every
-component ends labelled with its smallest key in code-point order. Each
-round is one join (labels offered along edges) and one aggregation over
-the vertex's own label and its offers; the lineage is cut every few rounds
-with a reliable checkpoint when the session names a checkpoint folder.
+Edges are redrawn in two alternating steps that keep every component
+connected: each vertex hands its larger neighbours to the smallest vertex it
+knows, then does the same with its smaller ones. Every component ends as a
+star around its smallest vertex. The number of steps grows with the
+logarithm of the longest chain, and no step makes more edges than it got.
+Steps stop when one changes nothing, however many that takes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.session import checkpoint_dir
 
-CHECKPOINT_EVERY = 4
-MAX_ROUNDS = 200
-
 
 def materialized(df: DataFrame) -> DataFrame:
     """df computed once: reliably checkpointed when the session names a folder, else persisted."""
-    return _checkpointed(df, keep=True)
-
-
-def _checkpointed(df: DataFrame, keep: bool = False) -> DataFrame:
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
     if folder:
@@ -34,37 +28,48 @@ def _checkpointed(df: DataFrame, keep: bool = False) -> DataFrame:
         saved = cached.checkpoint(eager=True)
         cached.unpersist()
         return saved
-    if keep:
-        df = df.persist()
-        df.count()
+    df = df.persist()
+    df.count()
     return df
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, part: str = "report") -> DataFrame:
-    """part, key, group: each vertex with the smallest key of its component."""
-    both = edges.select(part, "src", "dst").unionByName(
-        edges.select(part, F.col("dst").alias("src"), F.col("src").alias("dst"))
-    ).distinct()
-    both = materialized(both)
-    labels = vertices.select(part, "key", F.col("key").alias("group")).distinct()
-    previous: DataFrame | None = None
-    for round_no in range(1, MAX_ROUNDS + 1):
-        offered = both.join(labels.withColumnRenamed("key", "dst"), [part, "dst"]).select(
-            part, F.col("src").alias("key"), F.col("group").alias("offer"), F.lit(None).cast("string").alias("own")
-        )
-        own = labels.select(part, "key", F.col("group").alias("offer"), F.col("group").alias("own"))
-        updated = own.unionByName(offered).groupBy(part, "key").agg(
-            F.min("offer").alias("group"), F.max("own").alias("before")
-        )
-        if round_no % CHECKPOINT_EVERY == 0:
-            updated = _checkpointed(updated)
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("group") != F.col("before")).count()
-        if previous is not None:
-            previous.unpersist()
-        previous = updated
-        labels = updated.select(part, "key", "group")
-        if changed == 0:
-            return labels
-    raise RuntimeError("connected components did not converge")
+def _handed_over(pairs: DataFrame, keys: list[str], larger: bool) -> DataFrame:
+    """(src, dst) pairs after every src has handed its neighbours dst to the smallest of them.
+
+    larger: only neighbours above src are handed over; otherwise src, which
+    lies above all of its neighbours, goes along.
+    """
+    smallest = pairs.groupBy(*keys, "src").agg(F.min("dst").alias("least")).withColumn("least", F.least("src", "least"))
+    met = pairs.join(smallest, [*keys, "src"])
+    if larger:
+        moved = met.where(F.col("dst") > F.col("src")).select(*keys, F.col("dst").alias("src"), F.col("least").alias("dst"))
+    else:
+        moved = met.where(F.col("dst") != F.col("least")).select(*keys, F.col("dst").alias("src"), F.col("least").alias("dst"))
+        moved = moved.unionByName(smallest.select(*keys, "src", F.col("least").alias("dst")))
+    return moved.distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, part: str | Sequence[str] = "report") -> DataFrame:
+    """part columns, key, group: each vertex with the smallest key of its component.
+
+    vertices: part, key; edges: part, src, dst, of any type that has an
+    order. Components never cross parts; an empty sequence of parts makes it
+    one graph.
+    """
+    keys = [part] if isinstance(part, str) else list(part)
+    downward = edges.where(F.col("src") != F.col("dst")).select(
+        *keys, F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    )
+    stars = materialized(downward.distinct())
+    seal = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64(*keys, "src", "dst").cast("decimal(38,0)")))
+    before = stars.agg(seal.alias("seal")).first()["seal"]
+    while before[0]:
+        both = stars.unionByName(stars.select(*keys, F.col("dst").alias("src"), F.col("src").alias("dst")))
+        stars = materialized(_handed_over(_handed_over(both, keys, larger=True), keys, larger=False))
+        now = stars.agg(seal.alias("seal")).first()["seal"]
+        if now == before:
+            break
+        before = now
+    centres = stars.withColumnRenamed("src", "key").withColumnRenamed("dst", "group")
+    joined = vertices.select(*keys, "key").distinct().join(centres, [*keys, "key"], "left")
+    return joined.select(*keys, "key", F.coalesce("group", "key").alias("group"))
