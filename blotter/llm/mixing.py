@@ -11,8 +11,8 @@ words stay exactly the same. The document still fractional meets the next.
 The pairs form a reduction tree. Each leaf holds a bounded block of a
 source's documents and leaves one document open; open documents meet in
 blocks on the next level, until each source has a single one, which is
-rounded alone. A source therefore misses its target by less than one
-document, however many rows it has.
+rounded to the nearer number of copies. A source therefore misses its target
+by half a document at most, however many rows it has.
 """
 
 from __future__ import annotations
@@ -123,8 +123,7 @@ def rounded_copies(parts: DataFrame) -> DataFrame:
         left = level.select("source", "state.open.*")
         fractional = (F.col("part") > _NEARLY) & (F.col("part") < 1 - _NEARLY)
         if most == 1:
-            drawn = F.when(fractional, _chance(F.col("id")) < F.col("part")).otherwise(F.col("part") > 0.5)
-            settled.append(left.select("id", drawn.cast("int").alias("copy")))
+            settled.append(left.select("id", F.round("part").cast("int").alias("copy")))
             break
         settled.append(left.where(~fractional).select("id", F.round("part").cast("int").alias("copy")))
         open_docs = left.where(fractional)

@@ -8,6 +8,8 @@ how long a single text is.
 
 from __future__ import annotations
 
+import sys
+import types
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -136,3 +138,11 @@ def words_column(text: Column) -> Column:
     """The words of a text as an array column, empty for null."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(SPACE_CHARACTERS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, f"[{SPACE_CLASS}]+"))
+
+
+def remembered(name: str) -> dict:
+    """A dict that later tasks of the same Python worker find again.
+
+    Code that is shipped by value gets new globals for each task; modules last as long as the worker.
+    """
+    return sys.modules.setdefault(f"_remembered_{name}", types.ModuleType(name)).__dict__.setdefault("values", {})

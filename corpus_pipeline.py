@@ -8,9 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.llm.byte_pairs import encoded
 from blotter.llm.line_rules import clean_documents
+from blotter.llm.line_windows import remove_repeated_lines
 from blotter.llm.mixing import mix_documents
-from blotter.session import checkpoint_dir
+from blotter.llm.near_duplicates import first_of_each_family
+from blotter.operators.components import materialized
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
@@ -18,20 +21,38 @@ def quality_rules(spark: SparkSession, docs: DataFrame, source: str) -> DataFram
     return clean_documents(docs)
 
 
+def line_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """Every document, without passages of three lines or more that begin earlier in the corpus."""
+    return remove_repeated_lines(docs)
+
+
+def near_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """One document of each family of near-duplicates."""
+    return first_of_each_family(docs)
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
     """Each document as often as its source's target weight takes it."""
     return mix_documents(docs)
 
 
+def token_ids(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
+    """doc_id and ids of every document row."""
+    return encoded(docs)
+
+
 STAGES = [
     ("quality rules", quality_rules),
+    ("line dedup", line_dedup),
+    ("near dedup", near_dedup),
     ("source mix", source_mix),
+    ("token ids", token_ids),
 ]
 
 
 def run(spark: SparkSession, source: str) -> DataFrame:
-    """All stages in turn over the documents of the tables folder."""
+    """All stages in turn over the documents of the tables folder, each result computed once and kept as a checkpoint."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
-    for _, stage in STAGES:
-        docs = stage(spark, docs, source)
-    return docs
+    for _, stage in STAGES[:-1]:
+        docs = materialized(stage(spark, docs, source))
+    return STAGES[-1][1](spark, docs, source)
