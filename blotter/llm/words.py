@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 SPACE_CHARACTERS = " \t\n\x0b\x0c\r"
 SPACE_CLASS = r"\x20\x09-\x0D"
 
+ENDING_MARKS = ".,;:!?\"')]"
+
 BLOCK_BYTES = 1 << 20
 SLICE_BYTES = 4 << 20
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -89,8 +91,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
-def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
-    """The words of each text with a 64-bit hash each; fold_case hashes A-Z as a-z."""
+def find_words(texts: pa.Array, fold_case: bool = False, skip_marks: bool = False) -> Words:
+    """The words of each text with a 64-bit hash each.
+
+    fold_case hashes A-Z as a-z, skip_marks ignores punctuation marks that end a word.
+    """
     data, bounds = text_bytes(texts)
     inside = _IN_WORD[data]
     first = np.zeros(len(data) + 1, dtype=bool)
@@ -100,6 +105,9 @@ def find_words(texts: pa.Array, fold_case: bool = False) -> Words:
     after = np.concatenate((inside[1:], [False])) if len(data) else inside
     ends = np.flatnonzero(inside & (first[1:] | ~after)) + 1
     values = _FOLDED_VALUES if fold_case else _BYTE_VALUES
+    if skip_marks:
+        values = values.copy()
+        values[[ord(c) for c in ENDING_MARKS]] = 0
     hashes = np.empty(len(starts), dtype=np.uint64)
     done = 0
     while done < len(starts):
