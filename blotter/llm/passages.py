@@ -193,8 +193,11 @@ REPEATS = "doc_id long, from_word int, to_word int"
 
 
 def repeated_passages(texts: DataFrame) -> DataFrame:
-    """doc_id, from_word, to_word: stretches of words under windows that also begin earlier; stretches may overlap."""
-    segments = texts.where("doc_id IS NOT NULL").mapInArrow(_segments, "doc_id long, at int, windows int, anchor long, seal long")
+    """doc_id, from_word, to_word: stretches of words under windows that also begin earlier; stretches may overlap.
+
+    texts: doc_id (never null), text.
+    """
+    segments = texts.mapInArrow(_segments, "doc_id long, at int, windows int, anchor long, seal long")
     shared = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("anchor")
     found = materialized(segments.join(shared, "anchor"))
     place = F.struct("doc_id", "at")
@@ -240,9 +243,12 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     without one loses nothing. An empty table gives no rows; other columns take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    stretches = repeated_passages(texts).distinct().groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("from_word", "to_word")).alias("stretches"))
-    joined = texts.join(stretches, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "stretches")
-    return joined.mapInArrow(_without_passages, "doc_id long, n_words long, n_removed long, text string")
+    # Filtered alike, the texts are dealt out by doc_id once for both joins that need them.
+    named = texts.where("doc_id IS NOT NULL")
+    stretches = repeated_passages(named).distinct().groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("from_word", "to_word")).alias("stretches"))
+    joined = named.join(stretches, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "stretches")
+    unnamed = texts.where("doc_id IS NULL").withColumn("stretches", F.lit(None).cast(joined.schema["stretches"].dataType))
+    return joined.unionByName(unnamed).mapInArrow(_without_passages, "doc_id long, n_words long, n_removed long, text string")
 
 
 def document_passages(spark: SparkSession, source: str) -> DataFrame:

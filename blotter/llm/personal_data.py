@@ -29,7 +29,7 @@ KINDS = ("email", "ip", "card", "phone")
 LABELS = len(KINDS) + 1
 #: Texts that the field is trained on, at most, and the longest of them in characters.
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2_000, 20_000
-#: How sure the field must be of a word.
+#: How sure the field must be of one word of a find; the words beside it need only be more likely than not.
 CONFIDENT = 0.95
 #: Passes of messages, at most; texts mostly agree after a few.
 PASSES = 50
@@ -127,16 +127,15 @@ def word_graph(texts: list[str], spans: list[list[Span]]) -> Graph:
             if nodes and nodes[-1][0] == i and not text[nodes[-1][2] : start].strip(" .,;:-"):
                 chain.append((node - 1, node))
             # Each word meets the last one like it, so edges stay as few as words.
-            for likeness in {word.lower(), digits[-7:] if len(digits) >= 7 else word.lower()}:
-                if likeness in last:
-                    skip.append((last[likeness], node))
-                last[likeness] = node
+            likenesses = {word.lower(), digits[-7:] if len(digits) >= 7 else word.lower()}
+            skip += [(other, node) for other in sorted({last[x] for x in likenesses if x in last})]
+            last.update(dict.fromkeys(likenesses, node))
             nodes.append((i, start, end))
             forms.append(_form(word))
             labels.append(span[0] + 1 if span and span[1] < end else -1)
     text, start, end = np.array(nodes, dtype=np.int64).reshape(-1, 3).T
     edges = [np.array(e, dtype=np.int64).reshape(-1, 2) for e in (chain, skip)]
-    return Graph(text, start, end, np.array(forms).reshape(len(nodes), -1), np.array(labels, dtype=np.int64), *edges)
+    return Graph(text, start, end, np.array(forms).reshape(-1, len(_form(""))), np.array(labels, dtype=np.int64), *edges)
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -204,13 +203,18 @@ def added_spans(field: Field, texts: list[str], spans: list[list[Span]]) -> list
         return out
     beliefs = field.beliefs(graph)
     best = beliefs.argmax(axis=1)
-    new = (graph.label < 0) & (best > 0) & (beliefs.max(axis=1) >= CONFIDENT)
+    sure = beliefs.max(axis=1)
+    new = (graph.label < 0) & (best > 0) & (sure > 0.5)
     linked = set(graph.chain[:, 1].tolist())
+    runs: list[list] = []
     for node in np.flatnonzero(new).tolist():
         i, kind, start, end = int(graph.text[node]), int(best[node]) - 1, int(graph.start[node]), int(graph.end[node])
         if node in linked and new[node - 1] and best[node - 1] == best[node]:
-            out[i][-1] = (kind, out[i][-1][1], end)
+            runs[-1][3:] = [end, max(runs[-1][4], sure[node])]
         else:
+            runs.append([i, kind, start, end, sure[node]])
+    for i, kind, start, end, most in runs:
+        if most >= CONFIDENT:
             out[i].append((kind, start, end))
     return out
 
