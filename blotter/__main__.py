@@ -23,10 +23,11 @@ from blotter.plans import (
     records_reports,
     saved_counts,
     spelling,
+    text_reports,
     versions,
 )
 
-MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model]
+MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model, text_reports]
 
 
 def jobs() -> dict:
@@ -37,7 +38,7 @@ def jobs() -> dict:
                 continue
             params = inspect.signature(fn).parameters
             required = [p for p, v in params.items() if v.default is inspect.Parameter.empty]
-            if required == ["spark", "source"]:
+            if required in (["spark", "source"], ["spark", "path"], ["spark", "root"]):
                 found[name] = fn
     return found
 
@@ -76,7 +77,7 @@ def main(argv: list[str] | None = None) -> int:
         return run_stream(argv[1:])
     parser = argparse.ArgumentParser(prog="blotter", description="Incident report jobs on Spark")
     parser.add_argument("job", help="job name, or 'list'")
-    parser.add_argument("--source", help="folder holding the Parquet tables")
+    parser.add_argument("--source", help="folder holding the Parquet tables; for jobs over text, the text file or folder")
     parser.add_argument("--output", help="output folder, for jobs that write")
     parser.add_argument("--since", help="UTC cutoff for incremental jobs")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
@@ -101,7 +102,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.since and "since" in params:
         kwargs["since"] = args.since
     result = fn(spark, args.source, **kwargs)
-    result.show(args.show, truncate=False)
+    if "output" not in kwargs:  # what was written needs no second run
+        result.show(args.show, truncate=False)
     return 0
 
 

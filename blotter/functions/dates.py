@@ -14,7 +14,7 @@ from blotter.functions.text import col
 
 MICROS_PER_DAY = 86_400_000_000
 # MM/DD/YYYY hh:mm:ss AM|PM: month, day, year, hour, minute, second, A or P.
-CLOCK_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP])M$"
+CLOCK_PATTERN = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}):([0-9]{2}):([0-9]{2}) ([AP])M\z"
 
 
 def utc_day(ts: Column | str) -> Column:

@@ -127,6 +127,12 @@ def incident_time(date: Column | str) -> Column:
     return F.coalesce(*[F.try_to_timestamp(text, F.lit(f)) for f in TIME_FORMATS])
 
 
+def incident_time_utc(date: Column | str) -> Column:
+    """incident_time with the text read as UTC, whatever the session's time zone."""
+    text = F.concat(trimmed_code(date), F.lit(" +00:00"))
+    return F.coalesce(*[F.try_to_timestamp(text, F.lit(f"{f} XXX")) for f in TIME_FORMATS])
+
+
 def date_shape(date: Column | str) -> Column:
     """The date text with every ASCII digit replaced by '9'."""
     return F.regexp_replace(col(date), "[0-9]", "9")

@@ -20,9 +20,14 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "total") -> DataFra
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def exact_sum(n: str | Column) -> Column:
+    """The sum of a 64-bit column, wide enough that no partial sum overflows; cast the final total to long."""
+    return F.sum(col(n).cast("decimal(38,0)"))
+
+
 def sum_by(df: DataFrame, keys: Sequence[str | Column], n: str | Column, name: str = "total") -> DataFrame:
     """Sum of an integer column per key. Zero and negative totals are kept."""
-    return df.groupBy(*keys).agg(F.sum(col(n)).cast("long").alias(name))
+    return df.groupBy(*keys).agg(exact_sum(n).cast("long").alias(name))
 
 
 def flag_counts(
@@ -47,7 +52,7 @@ def source_counts(df: DataFrame, key: str, source: str, n: str, sources: dict[st
     rows and aggregating once replaces a full outer join of two reports.
     """
     aggs = [
-        F.coalesce(F.sum(F.when(F.col(source) == tag, F.col(n))), F.lit(0)).cast("long").alias(out)
+        F.coalesce(exact_sum(F.when(F.col(source) == tag, F.col(n))), F.lit(0)).cast("long").alias(out)
         for tag, out in sources.items()
     ]
     out = df.groupBy(key).agg(*aggs)

@@ -10,6 +10,7 @@ Steps stop when one changes nothing, however many that takes.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -19,15 +20,15 @@ from blotter.session import checkpoint_dir
 
 
 def materialized(df: DataFrame) -> DataFrame:
-    """df computed once: reliably checkpointed when the session names a folder, else persisted."""
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark)
+    """df computed once: written as a table below the session's checkpoint folder, or persisted if it has none.
+
+    The table survives lost executors, as a checkpoint does, and takes less room.
+    """
+    folder = checkpoint_dir(df.sparkSession)
     if folder:
-        spark.sparkContext.setCheckpointDir(folder)
-        cached = df.persist()
-        saved = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return saved
+        path = f"{folder}/materialized/{uuid.uuid4().hex}"
+        df.write.parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
     df = df.persist()
     df.count()
     return df

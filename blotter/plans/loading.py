@@ -24,7 +24,7 @@ from blotter.operators.lines import (
     loaded_columns,
 )
 from blotter.sources.tables import incident_lines
-from blotter.sources.versions import write_version
+from blotter.sources.versions import replace_table
 
 HEADER_PREFIX = "id,case number,"
 
@@ -52,9 +52,8 @@ def incident_lines_load(
 ) -> DataFrame:
     """Parse landed lines as CSV into the loaded incident table.
 
-    With output, publishes the loaded table as a new committed version under
-    that folder, so a rerun replaces the table rather than appending, and
-    publishes the malformed positions (bad quotes and short records, with
+    With output, writes the loaded table in place of an earlier one, so a
+    rerun replaces the table rather than appending, and writes the malformed positions (bad quotes and short records, with
     file_name, line_no and reason) the same way under quarantined (default
     OUTPUT.quarantine). Blank and header lines are skipped, not quarantined.
     The chosen copies are kept on disk between the two writes so the input
@@ -65,9 +64,9 @@ def incident_lines_load(
         return load(lines)
     chosen = classified_positions(lines).persist(StorageLevel.DISK_ONLY)
     loaded = chosen.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
-    write_version(loaded, output)
+    replace_table(loaded, output)
     bad = quarantine(chosen).where(F.col("reason").isin("bad_quotes", "short"))
-    write_version(bad, quarantined or f"{output.rstrip('/')}.quarantine")
+    replace_table(bad, quarantined or f"{output.rstrip('/')}.quarantine")
     chosen.unpersist()
     return loaded
 

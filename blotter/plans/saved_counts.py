@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.counts import path_segment
 from blotter.operators.counts import parsed_count_lines
-from blotter.operators.aggregates import source_counts, sum_by
+from blotter.operators.aggregates import exact_sum, source_counts, sum_by
 from blotter.operators.records import drop_malformed_counts
 from blotter.plans.legacy_reports import legacy_outcomes
 from blotter.sources.reports import replace_report, write_reports
@@ -54,7 +54,7 @@ def saved_counts_file_audit(spark: SparkSession, source: str) -> DataFrame:
     """
     parsed = parsed_count_lines(count_lines(spark, source))
     per_key = parsed.groupBy("file_name", "key", "reason").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("n").alias("total")
+        F.count(F.lit(1)).alias("lines"), exact_sum("n").alias("total")
     )
     valid = F.col("reason").isNull()
     return per_key.groupBy("file_name").agg(
@@ -109,7 +109,7 @@ def saved_run_totals(spark: SparkSession, source: str) -> DataFrame:
         "reason",
     )
     per_key = parsed.groupBy("report", "run", "file_name", "key", "reason").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum("n").alias("total")
+        F.count(F.lit(1)).alias("lines"), exact_sum("n").alias("total")
     )
     valid = F.col("reason").isNull()
     per_file = per_key.groupBy("report", "run", "file_name").agg(
@@ -135,9 +135,8 @@ def type_report_upsert(spark: SparkSession, source: str, output: str | None = No
     """key, saved, fresh, total: a fresh legacy by-type count folded into the saved by-type totals.
 
     Saved counts and freshly counted lines are tagged and summed in one
-    aggregation. With output, the updated report is published as a new
-    committed version under that folder, so the saved report is replaced
-    only once the new one is complete.
+    aggregation. With output, the updated report replaces the
+    earlier one in that folder only once it is complete.
     """
     saved = valid_counts(count_lines(spark, source)).where(path_segment("file_name", 1) == "by_type")
     saved = saved.select("key", "n", F.lit("saved").alias("source"))

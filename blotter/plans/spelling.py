@@ -7,18 +7,20 @@ four letters long, of the other. A letter form keeps only the letters of
 the canonical decomposition, so accents drop away. Keys with an empty
 letter form link to nothing. Families are the connected components.
 
-Candidate pairs are never enumerated. Equal letter forms link every key to
-the smallest key of its form. For the word rule, each key lists its
-generalizations: tuples that replace some words by a shorter prefix (four
-letters or more) that occurs as a word at that position in another key of
-the same length. Two keys link exactly when they share a generalization g
-and every position of g equals the word of at least one of them. Within
-one g, keys are told apart only by which positions they match (a mask),
-so each key is joined to the distinct masks of its g, not to other keys.
+Equal letter forms link every key to the smallest key of its form. Keys that
+the word rule links begin each of their words with the same four letters, so
+keys are grouped by those beginnings. Within a group of such near spellings
+each key is held against the others at once, and only the links that join
+the families are returned.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,40 +54,39 @@ def spelling_groups(keys: DataFrame) -> DataFrame:
     return labels.join(sizes, ["report", "group"]).select("report", "key", "group", "size")
 
 
-def _word_rule_edges(forms: DataFrame) -> DataFrame:
-    positioned = forms.select("report", "key", "n", "words", F.posexplode("words").alias("i", "w"))
-    vocab = positioned.select("report", "n", "i", "w").distinct()
-
-    # Every proper prefix of at least four letters of each word, kept only if it
-    # occurs as a word at the same position in a key of the same length.
-    longer = vocab.where(F.length("w") > MIN_PREFIX)
-    prefixes = longer.select(
-        "report", "n", "i", "w",
-        F.explode(F.sequence(F.lit(MIN_PREFIX), F.length("w") - 1)).alias("len"),
-    ).select("report", "n", "i", "w", F.substring("w", F.lit(1), F.col("len")).alias("p"))
-    occurring = prefixes.join(
-        vocab.select("report", "n", "i", F.col("w").alias("p")), ["report", "n", "i", "p"], "left_semi"
-    )
-    options = vocab.select("report", "n", "i", "w", F.col("w").alias("p")).unionByName(occurring)
-    options = options.groupBy("report", "n", "i", "w").agg(F.collect_set("p").alias("opts"))
+def _spelling_links(keys: pd.DataFrame) -> pd.DataFrame:
+    """src, dst: links that join all keys of a group which the word rule relates, directly or through others."""
+    keys = keys.sort_values("key").reset_index(drop=True)
+    columns = [np.unique(column, return_inverse=True) for column in zip(*keys["words"], strict=True)]
+    family, links = np.arange(len(keys)), []
+    waiting = np.ones(len(keys), dtype=bool)
+    while len(np.unique(family[waiting])) > 1:
+        sizes = np.bincount(family, minlength=len(keys))
+        at = np.flatnonzero(waiting)[np.argmin(sizes[family[waiting]])]
+        waiting[at] = False
+        near = np.ones(len(keys), dtype=bool)
+        for words, of_key in columns:
+            own = words[of_key[at]]
+            near &= np.array([related(own, word) for word in words])[of_key]
+        for other in np.flatnonzero(near):
+            if family[other] != family[at]:
+                links.append((keys["report"][0], keys["key"][at], keys["key"][other]))
+                family[family == family[other]] = family[at]
+    return pd.DataFrame(links, columns=["report", "src", "dst"])
+
+
+def related(a: str, b: str) -> bool:
+    """Whether two words are equal, or one of at least four letters begins the other."""
+    short, long = sorted((a, b), key=len)
+    return a == b or (len(short) >= MIN_PREFIX and long.startswith(short))
 
-    per_key = positioned.join(options, ["report", "n", "i", "w"]).groupBy("report", "key", "n").agg(
-        F.sort_array(F.collect_list(F.struct("i", "w", "opts"))).alias("slots")
-    )
-    # All generalizations: the product of each position's options.
-    product = F.aggregate(
-        F.col("slots"),
-        F.array(F.array().cast("array<string>")),
-        lambda acc, slot: F.flatten(F.transform(acc, lambda g: F.transform(slot["opts"], lambda o: F.concat(g, F.array(o))))),
-    )
-    gens = per_key.select("report", "key", "n", F.col("slots.w").alias("words"), F.explode(product).alias("g"))
-    gens = gens.withColumn("mask", F.zip_with("g", "words", lambda a, b: a == b)).drop("words")
 
-    masks = gens.groupBy("report", "n", "g", "mask").agg(F.min("key").alias("rep"))
-    masks = masks.withColumnRenamed("mask", "other")
-    paired = gens.join(masks, ["report", "n", "g"])
-    covers = F.forall(F.zip_with("mask", "other", lambda a, b: a | b), lambda x: x)
-    return paired.where(covers).select("report", F.col("key").alias("src"), F.col("rep").alias("dst"))
+def _word_rule_edges(forms: DataFrame) -> DataFrame:
+    starts = F.transform("words", lambda w: F.substring(w, 1, MIN_PREFIX))
+    begun = forms.select("report", "key", "words", starts.alias("starts"))
+    several = begun.groupBy("report", "starts").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    grouped = begun.join(several, ["report", "starts"]).groupBy("report", "starts")
+    return grouped.applyInPandas(_spelling_links, "report string, src string, dst string")
 
 
 def key_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
@@ -95,3 +96,6 @@ def key_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
     rows = view.select(explode_outcomes(outcome_columns(reports)).alias("o")).select("o.*")
     keys = rows.where(F.col("status") == "counted").select("report", "key").distinct()
     return spelling_groups(keys)
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -17,7 +17,7 @@ from blotter.functions.text import HEADER_ID, arrest_label, is_arrested
 from blotter.operators.aggregates import count_by
 from blotter.plans.loading import load
 from blotter.sources.tables import incident_lines, incident_records
-from blotter.sources.versions import write_version
+from blotter.sources.versions import replace_table
 
 KEPT_FIELDS = ["primary_type", "arrest", "updated_on"]
 VERSION_ORDER = ["landed_at", "file_name", "line_no"]
@@ -66,13 +66,12 @@ def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
 def latest_incident_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """id, file_name, line_no, landed_at, versions, primary_type, arrest, updated_on per incident.
 
-    Built from the loaded lines. With output, the table is published as a
-    new committed version, so a rerun over the same input leaves the
-    current table unchanged.
+    Built from the loaded lines. With output, the table is written in place of
+    the previous one, so a rerun over the same input leaves it unchanged.
     """
     table = latest_versions(load(incident_lines(spark, source)))
     if output:
-        write_version(table, output)
+        replace_table(table, output)
     return table
 
 
@@ -123,10 +122,9 @@ def current_rows(records: DataFrame) -> DataFrame:
 def current_records(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """The current row of every incident id, all 22 columns unchanged.
 
-    With output, the table is published as a new committed version that
-    replaces the previous one for readers.
+    With output, the table is written in place of the previous one.
     """
     table = current_rows(incident_records(spark, source))
     if output:
-        write_version(table, output)
+        replace_table(table, output)
     return table

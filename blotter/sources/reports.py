@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.records import order_by_key
-from blotter.sources.versions import current_path, write_version
+from blotter.sources.versions import replace_table
 
 
 def report_lines(report: DataFrame, key: str = "key", total: str = "total") -> DataFrame:
@@ -66,24 +66,12 @@ def read_report(spark: SparkSession, path: str, key: str = "key", total: str = "
     )
 
 
-def replace_report(report: DataFrame, path: str, key: str = "key", total: str = "total") -> str:
-    """Publish a report as the new current version under path.
-
-    The report is written completely to a new version folder first and only
-    then committed, so readers see either the old or the new report, never a
-    partial one, and a rerun after a stop leaves one complete current report.
-    Returns the folder holding the new version.
-    """
-    return write_version(report_lines(report, key, total), path, "text")
-
-
-def read_current_report(spark: SparkSession, path: str, key: str = "key", total: str = "total") -> DataFrame:
-    """The latest committed report under a folder written by replace_report."""
-    return read_report(spark, current_path(spark, path), key, total)
+def replace_report(report: DataFrame, path: str, key: str = "key", total: str = "total") -> None:
+    """Write a report as the only content of a folder; an earlier report there gives way once the new one is complete."""
+    replace_table(report_lines(report, key, total), path, "text")
 
 
 __all__: Sequence[str] = [
-    "read_current_report",
     "read_report",
     "replace_report",
     "report_lines",

@@ -1,10 +1,11 @@
-"""Replace-on-commit tables on any Hadoop-compatible file system.
-
-A versioned folder holds one sub-folder per write, named run=ID, and a
-commit marker per completed write under _commits. IDs sort by time, so the
-current version is the greatest committed ID. A write that stops half way
-leaves no marker and is never read. Nothing is deleted: old versions stay
-until an operator prunes them, which also keeps earlier results auditable.
+"""Outputs that replace their earlier version, on any Hadoop-compatible file system.
+
+A new version is written completely to a hidden folder beside the output.
+Then the earlier output is renamed to a hidden folder and the new one takes
+its place, so a plain read of the output folder sees one version. Nothing is
+deleted: earlier versions stay under .NAME.replaced-ID until an operator
+prunes them. A run that stops half way leaves the earlier output in place,
+or, between the two renames, none; a rerun completes it.
 """
 
 from __future__ import annotations
@@ -12,11 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-COMMITS = "_commits"
+from pyspark.sql import DataFrame
 
 
 def new_run_id() -> str:
@@ -24,41 +21,17 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def version_path(path: str, run_id: str) -> str:
-    return f"{path.rstrip('/')}/run={run_id}"
-
-
-def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> str:
-    """Write df as a new version of the table at path and commit it."""
-    run_id = new_run_id()
-    target = version_path(path, run_id)
-    writer = df.write.mode("errorifexists").format(fmt)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(target)
-    spark = df.sparkSession
-    marker = spark.createDataFrame([(run_id,)], "value string").coalesce(1)
-    marker.write.mode("errorifexists").text(f"{path.rstrip('/')}/{COMMITS}/{run_id}")
-    return target
-
-
-def current_run(spark: SparkSession, path: str) -> str | None:
-    """ID of the latest committed version, or None when nothing is committed."""
-    try:
-        markers = spark.read.text(f"{path.rstrip('/')}/{COMMITS}/*")
-    except AnalysisException:
-        return None
-    row = markers.agg(F.max("value").alias("run")).first()
-    return row["run"] if row else None
-
-
-def current_path(spark: SparkSession, path: str) -> str:
-    run_id = current_run(spark, path)
-    if run_id is None:
-        raise FileNotFoundError(f"no committed version under {path}")
-    return version_path(path, run_id)
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Write df as the only content of the folder at path."""
+    spark, run = df.sparkSession, new_run_id()
+    place = spark._jvm.org.apache.hadoop.fs.Path(path.rstrip("/"))
+    files = place.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def beside(state: str):
+        return spark._jvm.org.apache.hadoop.fs.Path(place.getParent(), f".{place.getName()}.{state}-{run}")
 
-def read_current(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """The latest committed version of a versioned table."""
-    return spark.read.format(fmt).load(current_path(spark, path))
+    df.write.mode("errorifexists").format(fmt).save(beside("new").toString())
+    if files.exists(place) and not files.rename(place, beside("replaced")):
+        raise OSError(f"can't move the earlier output at {path}")
+    if not files.rename(beside("new"), place):
+        raise OSError(f"can't publish the new output at {path}")

@@ -24,11 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.csv import DATE
 from blotter.functions.counts import path_segment
-from blotter.operators.aggregates import count_by
+from blotter.operators.aggregates import exact_sum, count_by
 from blotter.operators.lines import POSITION, csv_view, legacy_view, loaded_columns
 from blotter.operators.outcomes import with_line_outcomes
 from blotter.functions.dates import utc_day
-from blotter.functions.text import incident_time
+from blotter.functions.text import incident_time_utc
 from blotter.plans.csv_reports import csv_split_view
 from blotter.operators.counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
@@ -276,7 +276,7 @@ def start_saved_counts_merge_stream(
     store = BatchStore(spark, output)
     parsed = parsed_count_lines(count_lines_stream(spark, folder, files_per_trigger))
     valid = parsed.where(F.col("reason").isNull()).withColumn("report", path_segment("file_name", 1))
-    totals = valid.groupBy("report", "key").agg(F.sum("n").cast("long").alias("total"))
+    totals = valid.groupBy("report", "key").agg(exact_sum("n").cast("long").alias("total"))
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
         batch.write.mode("errorifexists").parquet(store.path(batch_id, run, TOTALS))
@@ -308,7 +308,9 @@ def start_incident_day_counts_watermarked(
 ) -> StreamingQuery:
     """Lines per incident day with a lateness limit, written as each day closes.
 
-    The event time is the incident time of each loadable line. A day is
+    The event time is the incident time of each loadable line, read as UTC.
+    Lines dated after they landed can't be right and would close days too
+    early; they take no part, nor do lines without a readable date. A day is
     closed and written once the watermark (the latest incident time seen,
     less the lateness) passes its end; an incident older than the
     watermark when it arrives is dropped. A file position counts once: a
@@ -317,8 +319,9 @@ def start_incident_day_counts_watermarked(
     anyway. Output: day, lines.
     """
     stream = landed_lines_stream(spark, landing, files_per_trigger)
-    loaded = csv_view(stream).where(F.col("status").isNull()).select(*POSITION, *loaded_columns())
-    timed = loaded.select(*POSITION, incident_time("date").alias("incident_at")).where(F.col("incident_at").isNotNull())
+    loaded = csv_view(stream).where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
+    timed = loaded.select(*POSITION, "landed_at", incident_time_utc("date").alias("incident_at"))
+    timed = timed.where(F.col("incident_at") <= F.col("landed_at")).drop("landed_at")
     days = (
         timed.withWatermark("incident_at", lateness)
         .dropDuplicatesWithinWatermark(POSITION)

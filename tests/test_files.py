@@ -5,9 +5,8 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from blotter.sources.reports import read_current_report, read_report, replace_report, write_report, write_reports
+from blotter.sources.reports import read_report, replace_report, write_report, write_reports
 from blotter.sources.text_files import read_incidents, read_lines
-from blotter.sources.versions import current_run
 
 
 @pytest.fixture()
@@ -44,10 +43,8 @@ def test_write_fails_when_folder_exists(report, tmp_path):
 def test_replace_keeps_one_current_report(spark, report, tmp_path):
     path = str(tmp_path / "arrest")
     replace_report(report, path)
-    first = current_run(spark, path)
     replace_report(report.where("total > 1"), path)
-    assert current_run(spark, path) > first
-    assert read_current_report(spark, path).count() == 3
+    assert read_report(spark, path).count() == 3
 
 
 def test_one_folder_per_report(spark, tmp_path):

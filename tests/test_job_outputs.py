@@ -7,8 +7,7 @@ from pyspark.sql.utils import AnalysisException
 
 from blotter.__main__ import main
 from blotter.plans import csv_reports, legacy_reports, loading, saved_counts, versions
-from blotter.sources.reports import read_current_report, read_report
-from blotter.sources.versions import read_current
+from blotter.sources.reports import read_report
 
 
 def lines_of(folder):
@@ -46,7 +45,7 @@ def test_arrest_report_job_replaces_earlier_output(spark, small_tables, tmp_path
     out = str(tmp_path / "nested" / "arrest")
     first = legacy_reports.arrest_report_job(spark, small_tables, out)
     legacy_reports.arrest_report_job(spark, small_tables, out)
-    assert as_pairs(read_current_report(spark, out)) == as_pairs(first)
+    assert as_pairs(read_report(spark, out)) == as_pairs(first)
 
 
 def test_all_reports_job_writes_one_folder_per_report(spark, small_tables, tmp_path):
@@ -62,7 +61,7 @@ def test_csv_arrest_report_replaces(spark, small_tables, tmp_path):
     out = str(tmp_path / "arrest_csv")
     csv_reports.arrest_report_csv(spark, small_tables, out)
     csv_reports.arrest_report_csv(spark, small_tables, out)
-    assert sum(t for _, t in as_pairs(read_current_report(spark, out))) > 0
+    assert sum(t for _, t in as_pairs(read_report(spark, out))) > 0
 
 
 def test_saved_counts_merge_job_writes_reports_and_malformed(spark, small_tables, tmp_path):
@@ -77,8 +76,8 @@ def test_load_publishes_table_and_quarantine(spark, small_tables, tmp_path):
     out = str(tmp_path / "loaded")
     loaded = loading.incident_lines_load(spark, small_tables, out)
     again = loading.incident_lines_load(spark, small_tables, out)
-    assert read_current(spark, out).count() == loaded.count() == again.count()
-    reasons = {r["reason"] for r in read_current(spark, out + ".quarantine").collect()}
+    assert spark.read.parquet(out).count() == loaded.count() == again.count()
+    reasons = {r["reason"] for r in spark.read.parquet(out + ".quarantine").collect()}
     assert reasons <= {"bad_quotes", "short"}
 
 
@@ -86,17 +85,17 @@ def test_current_tables_replace(spark, small_tables, tmp_path):
     out = str(tmp_path / "current")
     table = versions.current_records(spark, small_tables, out)
     versions.current_records(spark, small_tables, out)
-    assert read_current(spark, out).count() == table.count()
+    assert spark.read.parquet(out).count() == table.count()
     latest = str(tmp_path / "latest")
     rows = versions.latest_incident_versions(spark, small_tables, latest)
-    assert read_current(spark, latest).count() == rows.count()
+    assert spark.read.parquet(latest).count() == rows.count()
 
 
 def test_upsert_publishes_updated_report(spark, small_tables, tmp_path):
     out = str(tmp_path / "upsert")
     report = saved_counts.type_report_upsert(spark, small_tables, out)
     expected = sorted((r["key"], r["total"]) for r in report.collect())
-    assert as_pairs(read_current_report(spark, out)) == expected
+    assert as_pairs(read_report(spark, out)) == expected
 
 
 def test_command_line_lists_and_runs(spark, small_tables, tmp_path, capsys):
@@ -118,3 +117,20 @@ def test_command_line_starts_a_stream(spark, small_tables, tmp_path):
     code = main(["stream", "type_counts_stream", "--landing", landing, "--checkpoint", str(tmp_path / "cp"), "--output", out])
     assert code == 0
     assert read_totals(spark, out).count() > 0
+
+
+def test_command_line_reports_from_a_csv_export(spark, tmp_path):
+    export = tmp_path / "export.csv"
+    # Made-up incident lines for the test.
+    export.write_text("1,C1,01/02/2015 10:00:00 AM,B,O,THEFT,D,STREET,true\n2,C2,01/03/2016,B,O,ARSON,D,STREET,false\n")
+    out = str(tmp_path / "reports")
+    assert main(["text_export_reports", "--source", str(export), "--output", out]) == 0
+    assert lines_of(os.path.join(out, "report=type")) == ["arson\t1", "theft\t1"]
+    assert lines_of(os.path.join(out, "report=location")) == ["street\t2"]
+
+
+def test_totals_survive_partial_sums_beyond_64_bits(spark):
+    from blotter.operators.aggregates import sum_by
+
+    rows = [("a", 2**63 - 1), ("a", 5), ("a", -10)]
+    assert sum_by(spark.createDataFrame(rows, "key string, n long"), ["key"], "n").first()["total"] == 2**63 - 6

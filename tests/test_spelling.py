@@ -90,3 +90,11 @@ def test_matches_brute_force_on_report_keys(spark, request, tables):
         keys = sorted(r["key"] for r in result if r["report"] == report)
         got = {r["key"]: (r["group"], r["size"]) for r in result if r["report"] == report}
         assert got == brute_force(keys)
+
+
+def test_long_keys_and_long_chains_finish(spark):
+    words = [f"street{'abcdefghij'[i % 10]}" for i in range(30)]
+    chain = ["abcd" + "e" * i for i in range(1000)]
+    keys = [("type", " ".join(words)), ("type", " ".join(w[:4] for w in words)), *[("location", k) for k in chain]]
+    groups = spelling_groups(spark.createDataFrame(keys, "report string, key string"))
+    assert sorted({(r["report"], r["size"]) for r in groups.collect()}) == [("location", 1000), ("type", 2)]
