@@ -31,6 +31,8 @@ LABELS = len(KINDS) + 1
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2_000, 20_000
 #: How sure the field must be of one word of a find; the words beside it need only be more likely than not.
 CONFIDENT = 0.95
+#: Log-odds that two equal words have one label, before the sample says more.
+LIKENESS = 2.0
 #: Passes of messages, at most; texts mostly agree after a few.
 PASSES = 50
 
@@ -192,7 +194,7 @@ def fit_field(texts: list[str], steps: int = 400, rate: float = 0.5, decay: floa
         weights += rate * (inputs.T @ (label - _softmax(inputs @ weights)) / len(label) - decay * weights)
     form, chain, skip = np.split(weights, [inputs.shape[1] - 2 * LABELS, inputs.shape[1] - LABELS])
     # An edge has no direction; equal words are alike whether or not the sample holds such pairs.
-    return Field(form, (chain + chain.T) / 2, (skip + skip.T) / 2 + np.eye(LABELS))
+    return Field(form, (chain + chain.T) / 2, (skip + skip.T) / 2 + LIKENESS * np.eye(LABELS))
 
 
 def added_spans(field: Field, texts: list[str], spans: list[list[Span]]) -> list[list[Span]]:
