@@ -109,7 +109,8 @@ def with_line_verdict(docs: DataFrame, text: str = "text") -> DataFrame:
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     judged = counted.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & ~F.col("lost"))
     fields = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "clean_text")
-    return judged.select("row.*", F.struct(*fields).alias("verdict"))
+    # One generated row per document: filters on the verdict read it instead of being computed anew further down.
+    return judged.select("row", F.explode(F.array(F.struct(*fields))).alias("verdict")).select("row.*", "verdict")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
