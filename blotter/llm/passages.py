@@ -242,8 +242,10 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     count as empty. Rows that repeat a doc_id count as one document; a row
     without one loses nothing. An empty table gives no rows; other columns take no part.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Filtered alike, the texts are dealt out by doc_id once for both joins that need them.
+    # Columns of the right type stay as they are: an alias would keep Spark from seeing that
+    # both joins below deal out the same texts by doc_id, and it would do so twice.
+    types = dict(docs.select("doc_id", "text").dtypes)
+    texts = docs.select(*[F.col(c) if types[c] == t else F.col(c).cast(t).alias(c) for c, t in (("doc_id", "bigint"), ("text", "string"))])
     named = texts.where("doc_id IS NOT NULL")
     stretches = repeated_passages(named).distinct().groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("from_word", "to_word")).alias("stretches"))
     joined = named.join(stretches, F.col("doc_id") == F.col("id"), "left").select("doc_id", "text", "stretches")
