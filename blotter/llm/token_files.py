@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import unicodedata
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
@@ -36,6 +37,50 @@ SEQUENCE_IDS = 2048
 BATCH_SEQUENCES = 256
 #: Words that a Python worker remembers; the memory starts anew when it is full.
 REMEMBERED = 500_000
+#: Marks that are cut off the end of a word, and the last letter of the Latin blocks, after which they are cut.
+ENDING_MARKS, LAST_LATIN = b".,;:!?%&#*$", "\u024f"
+#: What the vocabulary writes at the end of a token that ends a word.
+WORD_END = "</w>"
+#: Pieces in one text for the tokenizer, at most.
+JOINED_PIECES = 500
+
+
+def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
+    """A word parted before its ending marks where the tokenizer parts it too: after a letter or digit."""
+    stem = word.rstrip(ENDING_MARKS)
+    if word.isascii():
+        return (stem.lower(), word[len(stem) :]) if stem[-1:].isalnum() else (word.lower(), b"")
+    # Normalising or lower-casing may leave a combining mark at the end, which belongs to the marks after it.
+    last = unicodedata.normalize("NFC", stem.decode()).lower()[-1]
+    return (stem, word[len(stem) :]) if last.isalpha() and last <= LAST_LATIN else (word, b"")
+
+
+def piece_encoder(tokenizer: Tokenizer, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
+    """A function that gives the ids of each piece; pieces made of letters are encoded many at a time.
+
+    Such a piece is one word to the tokenizer, so in a text of many the ids that end a word part them.
+    """
+    vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+    ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+    ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
+
+    def ids_of(texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, dtype=kind) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        found = {}
+        letters = [p for p in pieces if p.isalpha()]
+        groups = [letters[at : at + JOINED_PIECES] for at in range(0, len(letters), JOINED_PIECES)]
+        for group, ids in zip(groups, ids_of([" ".join(g) for g in groups]), strict=True):
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) == len(group):  # else some letter decomposes into a letter and a mark
+                raw, bounds = ids.tobytes(), [0, *(ends * kind.itemsize).tolist()]
+                found.update((p, raw[i:j]) for p, i, j in zip(group, bounds, bounds[1:], strict=False))
+        rest = [p for p in pieces if p not in found]
+        found.update((p, ids.tobytes()) for p, ids in zip(rest, ids_of(rest), strict=True))
+        return [found[p] for p in pieces]
+
+    return encode
 
 
 def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], list[bytes]]:
@@ -47,25 +92,19 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
     """
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    encode_pieces = piece_encoder(tokenizer, kind)
     memory = f"{zlib.crc32(tokenizer_json.encode())}_{kind.itemsize}"
     known, known_pieces = remembered(f"words_{memory}"), remembered(f"pieces_{memory}")
 
-    def pieces(word: bytes) -> tuple[bytes, bytes]:
-        if not word.isascii():
-            return word, b""
-        stem = word.rstrip(b".,;:!?%&#*$")
-        return (stem.lower(), word[len(stem) :]) if stem[-1:].isalnum() else (word.lower(), b"")
-
     def encode(texts: list[str]) -> list[bytes]:
         words = [text.encode().split() for text in texts]
         used = set().union(*words)
         if len(known) > REMEMBERED:
             known.clear()
             known_pieces.clear()
-        parted = {word: pieces(word) for word in used.difference(known)}
+        parted = {word: _stem_and_marks(word) for word in used.difference(known)}
         new = list({piece for pair in parted.values() for piece in pair}.difference(known_pieces))
-        found = tokenizer.encode_batch_fast([piece.decode() for piece in new], add_special_tokens=False)
-        known_pieces.update((piece, np.array(e.ids, dtype=kind).tobytes()) for piece, e in zip(new, found, strict=True))
+        known_pieces.update(zip(new, encode_pieces([piece.decode() for piece in new]), strict=True))
         known.update((word, known_pieces[a] + known_pieces[b]) for word, (a, b) in parted.items())
         return [b"".join(map(known.__getitem__, w)) for w in words]
 

@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -187,6 +188,20 @@ def test_token_files_round_trip(spark, docs, empty):
     assert token_files.write_token_files(empty, folder).count() == 0
 
 
+def test_words_are_encoded_as_in_their_texts():
+    """Made-up strings of letters, marks and spaces that normalise, lower-case or part in unusual ways."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), encoding="utf-8") as f:
+        tokenizer_json = f.read()
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    signs = [*"aZé\u0130\u03a3\u03c3ß\u0338\u0307\ufb1d\u1100\uac00½1'.,;!?$<>- \n\u3000", "'s", "</w>", "<|endoftext|>"]
+    pick = random.Random(7)
+    odd = ["".join(pick.choices(signs, k=pick.randint(0, 20))) for _ in range(5000)]
+    found = token_files.word_encoder(tokenizer_json, np.dtype("<u2"))(odd)
+    for text, ids in zip(odd, found, strict=True):
+        assert np.frombuffer(ids, dtype="<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_personal_data(docs, empty):
     found = by_id(personal_data.personal_data(docs))
     text = texts()[18]
