@@ -90,10 +90,13 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
     digits from the marks after them, so each such piece is encoded once.
     Strings that name special tokens are ordinary text.
     """
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    encode_pieces = piece_encoder(tokenizer, kind)
     memory = f"{zlib.crc32(tokenizer_json.encode())}_{kind.itemsize}"
+    encoders = remembered(f"encoders_{memory}")
+    if not encoders:
+        tokenizer = Tokenizer.from_str(tokenizer_json)
+        tokenizer.encode_special_tokens = True
+        encoders["pieces"] = piece_encoder(tokenizer, kind)
+    encode_pieces = encoders["pieces"]
     known, known_pieces = remembered(f"words_{memory}"), remembered(f"pieces_{memory}")
 
     def encode(texts: list[str]) -> list[bytes]:
