@@ -196,6 +196,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
     end = np.array([END_ID], dtype=kind).tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark gives a task one core; threads of the tokenizer's own would also hold memory for each other core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         name, writer = f"ids-{TaskContext.get().partitionId():06d}.arrows", None
         encode = word_encoder(tokenizer_json, kind)
         for batch in batches:
