@@ -80,6 +80,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--source", help="folder holding the Parquet tables; for jobs over text, the text file or folder")
     parser.add_argument("--output", help="output folder, for jobs that write")
     parser.add_argument("--since", help="UTC cutoff for incremental jobs")
+    parser.add_argument("--on-bad-date", choices=["keep_aside", "error"], help="what the year report does with a date without a year")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -101,6 +102,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["output"] = args.output
     if args.since and "since" in params:
         kwargs["since"] = args.since
+    if args.on_bad_date and "on_bad_date" in params:
+        kwargs["on_bad_date"] = args.on_bad_date
     result = fn(spark, args.source, **kwargs)
     if "output" not in kwargs:  # what was written needs no second run
         result.show(args.show, truncate=False)

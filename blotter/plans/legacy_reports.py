@@ -161,17 +161,31 @@ def location_report_job(spark: SparkSession, source: str, output: str | None = N
     return report
 
 
+def without_bad_dates(lines: DataFrame) -> DataFrame:
+    """The lines unchanged; reading them fails at the first line with a bad date."""
+    failure = F.raise_error(F.concat(F.lit("no year in the date of this line: "), "value")).cast("boolean")
+    return lines.where(F.when(is_bad_date_line(), failure).otherwise(True))
+
+
 def year_report_job(
-    spark: SparkSession, source: str, output: str | None = None, bad_dates: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    bad_dates: str | None = None,
+    on_bad_date: str = "keep_aside",
 ) -> DataFrame:
     """Incidents per year text of the date field (field 2); header lines skipped.
 
     A date without three '/' parts made the legacy job abort; here the line
-    is kept aside instead. With output, writes the sorted report there and
+    is kept aside instead, unless on_bad_date is "error". With output, writes the sorted report there and
     the bad-date lines (file_name, line_no, date_text) as Parquet to
     bad_dates, by default a sibling folder named OUTPUT.bad_dates.
     """
+    if on_bad_date not in ("keep_aside", "error"):
+        raise ValueError(f"on_bad_date is 'keep_aside' or 'error', not {on_bad_date!r}")
     lines = incident_lines(spark, source)
+    if on_bad_date == "error":
+        lines = without_bad_dates(lines)
     report = legacy_report(lines, "year")
     if output:
         write_report(report, output)

@@ -17,7 +17,7 @@ from blotter.functions.text import HEADER_ID, arrest_label, is_arrested
 from blotter.operators.aggregates import count_by
 from blotter.plans.loading import load
 from blotter.sources.tables import incident_lines, incident_records
-from blotter.sources.versions import replace_table
+from blotter.sources.versions import replace_table, table_if_written
 
 KEPT_FIELDS = ["primary_type", "arrest", "updated_on"]
 VERSION_ORDER = ["landed_at", "file_name", "line_no"]
@@ -29,15 +29,16 @@ def _version_rows(grouped: DataFrame) -> DataFrame:
     return grouped.select(*[picked.get(c, F.col(c)) for c in VERSION_COLUMNS])
 
 
-def latest_versions(loaded: DataFrame) -> DataFrame:
+def latest_versions(loaded: DataFrame, *within: str) -> DataFrame:
     """One row per non-empty id of a loaded table: the latest version and the version count.
 
     Latest means latest landed_at, then greatest file_name, then greatest
-    line_no. versions counts the loaded positions carrying the id.
+    line_no. versions counts the loaded positions carrying the id. within
+    names columns whose values get rows of their own for each id.
     """
     rows = loaded.where(F.col("id") != "")
     best = F.max(F.struct(*VERSION_ORDER, *KEPT_FIELDS)).alias("v")
-    grouped = rows.groupBy("id").agg(best, F.count(F.lit(1)).alias("versions"))
+    grouped = rows.groupBy("id", *within).agg(best, F.count(F.lit(1)).alias("versions"))
     return _version_rows(grouped)
 
 
@@ -53,26 +54,37 @@ def merged_versions(versions: DataFrame) -> DataFrame:
     return _version_rows(grouped)
 
 
-def merge_latest_versions(current: DataFrame, batch: DataFrame) -> DataFrame:
-    """Fold the latest versions of a batch of new positions into a current table.
+def versions_by_file(lines: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """The latest version of each id within each file, with the file's row count and last landing.
 
-    Both inputs have the latest_versions columns; batch must hold only
-    positions the current table has not seen. A row is replaced when the
-    batch brings a later version, and versions add up.
+    earlier: the result over earlier landings. Its rows stay for every file
+    that has not changed since, so only files with new lines are loaded. A
+    file that lands again is loaded anew from all its landings, since a later
+    copy of a line may carry another id.
     """
-    return merged_versions(current.unionByName(batch))
+    files = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("file_rows"), F.max("landed_at").alias("file_landed_at"))
+    if earlier is None:
+        return latest_versions(load(lines), "file_name").join(files, "file_name")
+    changed = files.join(earlier.select(files.columns).distinct(), files.columns, "left_anti")
+    fresh = latest_versions(load(lines.join(changed, "file_name", "left_semi")), "file_name").join(changed, "file_name")
+    return earlier.join(changed, "file_name", "left_anti").unionByName(fresh)
 
 
 def latest_incident_versions(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """id, file_name, line_no, landed_at, versions, primary_type, arrest, updated_on per incident.
 
-    Built from the loaded lines. With output, the table is written in place of
-    the previous one, so a rerun over the same input leaves it unchanged.
+    Built from the loaded lines. With output, files that landed since the
+    last run are merged into the table there: OUTPUT.by_file keeps each file's
+    share, and the table is merged from the shares. A rerun over the same
+    input leaves it unchanged, and one after a stop completes it.
     """
-    table = latest_versions(load(incident_lines(spark, source)))
-    if output:
-        replace_table(table, output)
-    return table
+    lines = incident_lines(spark, source)
+    if not output:
+        return latest_versions(load(lines))
+    shares = f"{output.rstrip('/')}.by_file"
+    replace_table(versions_by_file(lines, table_if_written(spark, shares)), shares)
+    replace_table(merged_versions(spark.read.parquet(shares)), output)
+    return spark.read.parquet(output)
 
 
 def arrest_report_latest(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def new_run_id() -> str:
@@ -35,3 +35,9 @@ def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         raise OSError(f"can't move the earlier output at {path}")
     if not files.rename(beside("new"), place):
         raise OSError(f"can't publish the new output at {path}")
+
+
+def table_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at path, or None before its first write."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return spark.read.parquet(path) if place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place) else None

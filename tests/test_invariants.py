@@ -55,10 +55,10 @@ def test_merging_halves_equals_merging_whole(spark, odd_tables):
 
 def test_latest_versions_of_halves_merge_into_the_whole(spark, odd_tables):
     from blotter.plans.loading import load
-    from blotter.plans.versions import latest_versions, merge_latest_versions
+    from blotter.plans.versions import latest_versions, merged_versions
 
     loaded = load(incident_lines(spark, odd_tables))
     early = loaded.where(F.col("landed_at") < F.lit("2024-07-01 00:00:00").cast("timestamp"))
     late = loaded.where(F.col("landed_at") >= F.lit("2024-07-01 00:00:00").cast("timestamp"))
-    merged = merge_latest_versions(latest_versions(early), latest_versions(late))
+    merged = merged_versions(latest_versions(early).unionByName(latest_versions(late)))
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, latest_versions(loaded).collect()))

@@ -3,11 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from blotter.__main__ import main
 from blotter.plans import csv_reports, legacy_reports, loading, saved_counts, versions
 from blotter.sources.reports import read_report
+from blotter.sources.tables import incident_lines
 
 
 def lines_of(folder):
@@ -41,6 +43,18 @@ def test_year_report_job_keeps_bad_dates_aside(spark, small_tables, tmp_path):
     assert bad.count() > 0
 
 
+def test_year_report_job_can_fail_on_a_bad_date(spark, tmp_path):
+    # Made-up incident lines for the test.
+    good = [("a.csv", 1, "ID,Case Number,Date"), ("a.csv", 2, "1,C1,01/02/2015 10:00:00 AM"), ("a.csv", 3, "2,C2")]
+    for name, rows in {"good": good, "bad": [*good, ("a.csv", 4, "3,C3,2015-01-02")]}.items():
+        lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
+        lines.withColumn("landed_at", F.lit("2024-01-01").cast("timestamp")).write.parquet(str(tmp_path / name / "incident_lines.parquet"))
+    assert as_pairs(legacy_reports.year_report_job(spark, str(tmp_path / "good"), on_bad_date="error")) == [("2015", 1)]
+    assert as_pairs(legacy_reports.year_report_job(spark, str(tmp_path / "bad"))) == [("2015", 1)]
+    with pytest.raises(Exception, match="no year in the date"):
+        legacy_reports.year_report_job(spark, str(tmp_path / "bad"), on_bad_date="error").collect()
+
+
 def test_arrest_report_job_replaces_earlier_output(spark, small_tables, tmp_path):
     out = str(tmp_path / "nested" / "arrest")
     first = legacy_reports.arrest_report_job(spark, small_tables, out)
@@ -91,6 +105,19 @@ def test_current_tables_replace(spark, small_tables, tmp_path):
     assert spark.read.parquet(latest).count() == rows.count()
 
 
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+def test_landings_merged_in_turn_equal_one_full_build(spark, tables, tmp_path, request):
+    source, out = request.getfixturevalue(tables), str(tmp_path / "latest")
+    lines = incident_lines(spark, source)
+    landings = sorted(r["landed_at"] for r in lines.select("landed_at").distinct().collect() if r["landed_at"])
+    for i, upto in enumerate([landings[len(landings) // 3], landings[-2], landings[-1], landings[-1]]):
+        landed = str(tmp_path / f"landed-{i}")
+        lines.where(F.col("landed_at") <= F.lit(upto)).write.parquet(f"{landed}/incident_lines.parquet")
+        merged = versions.latest_incident_versions(spark, landed, out)
+        built = versions.latest_incident_versions(spark, landed)
+        assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, built.collect()))
+
+
 def test_upsert_publishes_updated_report(spark, small_tables, tmp_path):
     out = str(tmp_path / "upsert")
     report = saved_counts.type_report_upsert(spark, small_tables, out)
@@ -108,7 +135,6 @@ def test_command_line_lists_and_runs(spark, small_tables, tmp_path, capsys):
 
 
 def test_command_line_starts_a_stream(spark, small_tables, tmp_path):
-    from blotter.sources.tables import incident_lines
     from blotter.streaming.jobs import read_totals
 
     landing = str(tmp_path / "landing")
