@@ -47,6 +47,8 @@ JOINED_PIECES = 500
 
 def _stem_and_marks(word: bytes) -> tuple[bytes, bytes]:
     """A word parted before its ending marks where the tokenizer parts it too: after a letter or digit."""
+    if word.isalpha():  # ASCII letters alone, as most words are
+        return word.lower(), b""
     stem = word.rstrip(ENDING_MARKS)
     if word.isascii():
         return (stem.lower(), word[len(stem) :]) if stem[-1:].isalnum() else (word.lower(), b"")
