@@ -27,7 +27,7 @@ from blotter.operators.components import connected_components, materialized
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
-#: 20 bands of 5 values: two documents at the threshold miss each other with a chance of 8 in a million.
+#: 20 bands of 5 values: two documents that share 85 % miss each other with a chance of 8 in a million, at 80 % with 4 in 10,000.
 BANDS, BAND_VALUES = 20, 5
 PERMUTATIONS = BANDS * BAND_VALUES // 2
 #: Shingles that a task holds of one bucket for each of two blocks, about.
@@ -87,9 +87,10 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, int]]:
+def linked_forest(ids: np.ndarray, sets: list[np.ndarray], similar_percent: int = SIMILAR_PERCENT) -> list[tuple[int, int]]:
     """Pairs of ids that join every two similar sets through a chain of similar ones.
 
+    Two sets are similar if they have similar_percent of their union in common.
     Each set is held against all others at once through the shingles they
     share. Sets of small families go first; once all that is left belongs to
     one family, every pair between families has been seen.
@@ -114,7 +115,7 @@ def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
         lengths = heads[own + 1] - heads[own]
         places = np.arange(lengths.sum()) + np.repeat(heads[own] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths)
         common = np.bincount(owners[places], minlength=len(sets))
-        similar = np.flatnonzero(100 * common >= SIMILAR_PERCENT * (sizes + sizes[at] - common))
+        similar = np.flatnonzero(100 * common >= similar_percent * (sizes + sizes[at] - common))
         for other in similar:
             if family[other] != family[at]:
                 links.append((int(ids[at]), int(ids[other])))
@@ -122,16 +123,17 @@ def linked_forest(ids: np.ndarray, sets: list[np.ndarray]) -> list[tuple[int, in
     return links
 
 
-def _bucket_links(rows: pd.DataFrame) -> pd.DataFrame:
+def _bucket_links(rows: pd.DataFrame, similar_percent: int) -> pd.DataFrame:
     rows = rows.drop_duplicates(["doc_id", "text"])
     hashes, bounds = shingle_sets(pa.array(rows["text"], type=pa.large_string()))
     sets = [np.unique(hashes[bounds[i] : bounds[i + 1]]) for i in range(len(rows))]
-    return pd.DataFrame(linked_forest(rows["doc_id"].to_numpy(), sets), columns=["src", "dst"], dtype="int64")
+    return pd.DataFrame(linked_forest(rows["doc_id"].to_numpy(), sets, similar_percent), columns=["src", "dst"], dtype="int64")
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """doc_id, n_shingles, component_id, kept for a table with a whole-number doc_id and text.
 
+    Documents are linked from similar_percent of their shingles in common; below 80 the bands miss more and more links.
     component_id is the smallest doc_id that links reach. Null and empty texts
     have no shingles and stand alone. Rows that repeat a doc_id count as one
     document. A row without doc_id stands alone and is kept, with a null
@@ -156,7 +158,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = F.pmod(F.xxhash64("doc_id"), F.col("b.blocks"))
     dealt = dealt.select("doc_id", "text", "b.bucket", own.alias("own"), F.explode(F.sequence(F.lit(0), F.col("b.blocks") - 1)).alias("other"))
     dealt = dealt.select("doc_id", "text", "bucket", F.least("own", "other").alias("block1"), F.greatest("own", "other").alias("block2"))
-    links = dealt.groupBy("bucket", "block1", "block2").applyInPandas(_bucket_links, "src long, dst long")
+    links = dealt.groupBy("bucket", "block1", "block2").applyInPandas(lambda rows: _bucket_links(rows, similar_percent), "src long, dst long")
 
     linked = members.where("doc_id = first_id").select(F.col("doc_id").alias("key"))
     families = connected_components(linked, links, ()).withColumnRenamed("key", "first_id")
@@ -166,9 +168,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return result.withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 
-def first_of_each_family(docs: DataFrame) -> DataFrame:
+def first_of_each_family(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents without those that are near-duplicates of one with a smaller doc_id."""
-    dropped = near_duplicates(docs).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicates(docs, similar_percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
 
 

@@ -27,8 +27,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """One document of each family of near-duplicates."""
-    return first_of_each_family(docs)
+    """One document of each family of near-duplicates, which share four fifths of their shingles or more."""
+    return first_of_each_family(docs, similar_percent=80)
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from blotter.llm import byte_pairs, licenses, line_rules, line_windows, mixing, near_duplicates, passages, personal_data, token_files
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -149,6 +150,14 @@ def test_links_join_all_similar_sets():
     assert family == expected
 
 
+def test_corpus_drops_copies_that_share_four_fifths(spark):
+    words = [f"w{i}" for i in range(200)]
+    changed = ["changed" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]  # 176 of 216 shingles in common
+    pair = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed))], "doc_id long, text string")
+    assert [r["doc_id"] for r in corpus_pipeline.near_dedup(spark, pair, "").collect()] == [1]
+    assert near_duplicates.near_duplicates(pair).where("kept").count() == 2
+
+
 def test_byte_pairs_equal_ranked_merges(docs, empty):
     ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_pairs.RANK_FILE))
     plain = tiktoken.Encoding("plain", pat_str=byte_pairs.PRE_TOKEN, mergeable_ranks={w: i for i, w in enumerate(ranks)}, special_tokens={})
