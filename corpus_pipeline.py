@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.llm.byte_pairs import encoded
+from blotter.llm.byte_pairs import encoded, with_decoded
 from blotter.llm.line_rules import clean_documents
 from blotter.llm.line_windows import remove_repeated_lines
 from blotter.llm.mixing import mix_documents
@@ -37,8 +37,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, source: str) -> DataFrame:
-    """doc_id and ids of every document row."""
-    return encoded(docs)
+    """doc_id and ids of every document row, with the bytes decoded from the ids."""
+    return with_decoded(encoded(docs))
 
 
 STAGES = [

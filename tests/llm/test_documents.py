@@ -168,6 +168,11 @@ def test_byte_pairs_equal_ranked_merges(docs, empty):
     assert byte_pairs.encoded(empty).count() == 0
 
 
+def test_corpus_ids_come_with_their_text(spark, docs):
+    found = by_id(corpus_pipeline.token_ids(spark, docs, ""))
+    assert all(bytes(found[i]["decoded"]) == (text or "").encode() for i, text in enumerate(texts()))
+
+
 def test_passages(docs, empty):
     found, seen = by_id(passages.without_repeated_passages(docs)), set()
     for i, text in enumerate(texts()):
