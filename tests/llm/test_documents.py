@@ -246,3 +246,36 @@ def test_changed_license_text_is_found(spark):
     changed = "Some words first. " * 30 + text.replace("obtaining", "getting") + " And more words." * 30
     (found,) = licenses.license_notices(spark.createDataFrame([(1, changed)], "doc_id long, text string")).collect()
     assert found["license"] == name and 0.8 <= found["containment"] < 1
+
+
+def test_related_licenses_are_told_apart(spark):
+    """Notices as authors write them, alone and one after the other."""
+    gnu = (
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+        "the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+    )
+    notices = [
+        ("GPL-2.0", gnu.format("General Public License", "2")),
+        ("GPL-3.0", gnu.format("General Public License", "3")),
+        ("LGPL-3.0", gnu.format("Lesser General Public License", "3")),
+        ("AGPL-3.0", gnu.format("Affero General Public License", "3")),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not"),
+        ("ISC", licenses.TEMPLATES[[name for name, _ in licenses.TEMPLATES].index("ISC") + 2][1]),
+        ("CC0-1.0", "The author has waived all copyright and related or neighboring rights to this work."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("EPL-2.0", "This program is made available under the terms of the Eclipse Public License 2.0 which is available at"),
+        ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+        ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ]
+    rows = [(i, text) for i, (_, text) in enumerate(notices)] + [(99, "\n".join(text for _, text in notices))]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["license"] for r in found if r["doc_id"] != 99} == {i: name for i, (name, _) in enumerate(notices)}
+    together = sorted((r["first_word"], r["license"]) for r in found if r["doc_id"] == 99)
+    assert [name for _, name in together] == [name for name, _ in notices]
+    assert len(found) == 2 * len(notices)
+
+
+def test_each_license_template_is_its_own_best_match(spark):
+    rows = [(i, text) for i, (_, text) in enumerate(licenses.TEMPLATES)]
+    found = licenses.license_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (name, _) in enumerate(licenses.TEMPLATES)]
