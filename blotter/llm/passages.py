@@ -12,6 +12,11 @@ Neighbouring windows on one anchor form a segment, and equal windows always
 have equal anchors. Segments whose anchor occurs once hold nothing repeated.
 Of segments that are equal as a whole only the first is indexed; the others
 are repeats in full. That keeps frequent passages small before they meet in a shard.
+
+A passage that stands in many different surroundings still gives many
+different segments at its edges. Where an anchor has too many for one shard,
+its windows are not indexed: the first place of each is found by an
+aggregation over 128-bit hashes, so no task holds all copies of a window.
 """
 
 from __future__ import annotations
@@ -31,7 +36,7 @@ WINDOW_WORDS = 20
 ANCHOR_WORDS = 6
 #: Words in one index, about.
 SHARD_WORDS = 400_000
-#: An anchor with more different segments than this is dealt out window by window.
+#: The windows of an anchor with more different segments than this are compared by hashes, outside the indexes.
 COMMON_ANCHOR = 5_000
 
 
@@ -152,25 +157,39 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shard_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of each wanted segment, with the key that deals it out."""
+    """The words of each wanted segment, with the anchor that deals it out."""
     for batch in batches:
         for rows in row_slices(batch):
             words, out = find_words(rows.column("text")), []
             for i, wanted in enumerate(rows.column("wanted").to_pylist()):
                 own = words.hashes[words.text_starts[i] : words.text_starts[i + 1]]
                 for s in wanted:
-                    step = 1 if s["common"] else s["windows"]
-                    for at in range(s["at"], s["at"] + s["windows"], step):
-                        run = own[at : at + step + WINDOW_WORDS - 1]
-                        if len(run) >= WINDOW_WORDS:
-                            ends = int(run[0] ^ (run[-1] >> np.uint64(1))) if s["common"] else 0
-                            out.append((i, at, (s["anchor"] ^ ends) & (1 << 62) - 1, run.tobytes()))
+                    run = own[s["at"] : s["at"] + s["windows"] + WINDOW_WORDS - 1]
+                    if len(run) >= WINDOW_WORDS:
+                        out.append((i, s["at"], s["anchor"], run.tobytes()))
             owner, at, key, runs = zip(*out, strict=True) if out else ((), (), (), ())
             columns = [rows.column("doc_id").take(pa.array(owner, type=pa.int64()))]
             columns += [pa.array(x, type=t) for x, t in zip((at, key, runs), (pa.int32(), pa.int64(), pa.binary()), strict=True)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "key", "run"])
 
 
+def _window_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Place and 128-bit hash of every window in the wanted segments."""
+    for batch in batches:
+        for rows in row_slices(batch):
+            words, wanted = find_words(rows.column("text")), rows.column("wanted")
+            segments = wanted.flatten()
+            sizes = segments.field("windows").to_numpy()
+            owner = np.repeat(np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy()), sizes)
+            at = np.arange(len(owner)) + np.repeat(segments.field("at").to_numpy() - (np.cumsum(sizes) - sizes), sizes)
+            inside = at + WINDOW_WORDS <= words.counts()[owner]
+            owner, at = owner[inside], at[inside]
+            places = words.text_starts[owner] + at
+            hashes = [run_hashes(h, WINDOW_WORDS)[places].view(np.int64) for h in (words.hashes, mixed(words.hashes))]
+            columns = [rows.column("doc_id").take(pa.array(owner)), pa.array(at.astype(np.int32)), *map(pa.array, hashes)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "at", "hash1", "hash2"])
+
+
 def repeated_windows(segments: pd.DataFrame) -> pd.DataFrame:
     """doc_id, from_word, to_word of the windows that occur earlier among the segments (doc_id, at, run)."""
     segments = segments.drop_duplicates(["doc_id", "at"]).sort_values(["doc_id", "at"])
@@ -207,14 +226,25 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
 
     varied = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     indexed = kinds.join(varied, "anchor").select("first.*", "anchor", "windows", (F.col("n") > COMMON_ANCHOR).alias("common"))
-    lists = indexed.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("at", "windows", "anchor", "common")).alias("wanted"))
+    lists = indexed.groupBy(F.col("doc_id").alias("id"), "common").agg(F.collect_list(F.struct("at", "windows", "anchor")).alias("wanted"))
     lists = materialized(lists)
-    held = lists.agg(F.sum(F.aggregate("wanted", F.lit(0).cast("long"), lambda a, s: a + s["windows"] + WINDOW_WORDS))).first()[0] or 0
-    shards = 1 + held // SHARD_WORDS
-    runs = texts.join(lists, F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
-    runs = runs.mapInArrow(_shard_rows, "doc_id long, at int, key long, run binary")
+    words = F.aggregate("wanted", F.lit(0).cast("long"), lambda a, s: a + s["windows"] + WINDOW_WORDS)
+    held = dict(lists.groupBy("common").agg(F.sum(words)).collect())
+    shards = 1 + held.get(False, 0) // SHARD_WORDS
+
+    def wanted_texts(common: bool) -> DataFrame:
+        return texts.join(lists.where(F.col("common") == common), F.col("doc_id") == F.col("id")).select("doc_id", "text", "wanted")
+
+    runs = wanted_texts(False).mapInArrow(_shard_rows, "doc_id long, at int, key long, run binary")
     partly = runs.groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard")).applyInPandas(repeated_windows, REPEATS)
-    return whole.unionByName(partly)
+    repeats = whole.unionByName(partly)
+    if True in held:
+        # Read twice below and not kept: hashing again costs less than the disk for another copy of the dealt-out texts.
+        windows = wanted_texts(True).mapInArrow(_window_hashes, "doc_id long, at int, hash1 long, hash2 long")
+        firsts = windows.groupBy("hash1", "hash2").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
+        again = windows.join(firsts.select("hash1", "hash2", "first"), ["hash1", "hash2"]).where(place > F.col("first"))
+        repeats = repeats.unionByName(again.select("doc_id", F.col("at").alias("from_word"), (F.col("at") + WINDOW_WORDS).alias("to_word")))
+    return repeats
 
 
 def _without_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -188,6 +188,23 @@ def test_passages(docs, empty):
     assert passages.without_repeated_passages(empty).count() == 0
 
 
+def test_no_index_holds_copies_of_a_common_window(spark, monkeypatch):
+    """A passage in ever new surroundings, with a low limit for common anchors."""
+    passage = [f"p{i}" for i in range(40)]
+    rows = [(d, " ".join([f"a{d}_{i}" for i in range(25)] + passage + [f"b{d}_{i}" for i in range(25)])) for d in range(30)]
+    index = passages.repeated_windows
+
+    def without_copies(segments):
+        runs = [run[i : i + 160] for run in segments["run"] for i in range(0, len(run) - 152, 8)]
+        assert max(Counter(runs).values()) <= 3
+        return index(segments)
+
+    monkeypatch.setattr(passages, "COMMON_ANCHOR", 3)
+    monkeypatch.setattr(passages, "repeated_windows", without_copies)
+    found = by_id(passages.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[d]["n_removed"] for d in range(30)] == [0] + [40] * 29
+
+
 def test_token_files_round_trip(spark, docs, empty):
     named = docs.where("doc_id IS NOT NULL")
     folder = token_files.shared_folder(spark, "test")
