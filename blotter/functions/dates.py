@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blotter.functions.text import col
+from blotter.functions.text import col, strip_text
 
 MICROS_PER_DAY = 86_400_000_000
 # MM/DD/YYYY hh:mm:ss AM|PM: month, day, year, hour, minute, second, A or P.
@@ -41,3 +41,22 @@ def clock_time_utc(text: Column | str) -> Column:
     valid = t.rlike(CLOCK_PATTERN) & hour12.between(1, 12) & (second <= 59)
     moment = F.try_make_timestamp(part(2), part(0), part(1), hour, minute, second, F.lit("UTC"))
     return F.when(valid, moment)
+
+
+# month/day/year with a four-digit year, or YYYY-MM-DD.
+US_DAY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})\z"
+ISO_DAY = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})\z"
+
+
+def calendar_day(text: Column | str) -> Column:
+    """The day that a date text begins with, or null.
+
+    The text up to its first space or 'T' must read month/day/year or
+    YYYY-MM-DD and name a day of the calendar; white space around it is ignored.
+    """
+    day = F.regexp_extract(strip_text(text), "^[^ T]*", 0)
+    parts = F.when(day.rlike(US_DAY), F.split(day, "/")).when(day.rlike(ISO_DAY), F.split(day, "-"))
+    first, second, third = (F.get(parts, i).try_cast("int") for i in range(3))
+    us = F.instr(day, "/") > 0
+    year, month, of_month = F.when(us, third).otherwise(first), F.when(us, first).otherwise(second), F.when(us, second).otherwise(third)
+    return utc_day(F.try_make_timestamp(year, month, of_month, F.lit(0), F.lit(0), F.lit(0), F.lit("UTC")))

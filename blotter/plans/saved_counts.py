@@ -10,7 +10,7 @@ and run are path segments 1 and 2.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.counts import path_segment
@@ -146,3 +146,31 @@ def type_report_upsert(spark: SparkSession, source: str, output: str | None = No
     if output:
         replace_report(report, output)
     return report
+
+
+def run_changes(lines: DataFrame) -> DataFrame:
+    """saved_run_changes for any saved count lines."""
+    valid = valid_counts(lines).select(path_segment("file_name", 1).alias("report"), path_segment("file_name", 2).alias("run"), "key", "n")
+    totals = sum_by(valid, ["report", "run", "key"], "n")
+    order = Window.partitionBy("report").orderBy("run")
+    runs = totals.select("report", "run").distinct()
+    runs = runs.withColumn("previous_run", F.lag("run").over(order)).withColumn("next_run", F.lead("run").over(order))
+    # Each total is seen twice: in its own run, and as what came before in the next.
+    seen = F.array(
+        F.struct(F.col("run").alias("run"), F.col("previous_run").alias("previous_run"), F.col("total").alias("total"), F.lit(None).cast("long").alias("earlier")),
+        F.struct(F.col("next_run").alias("run"), F.col("run").alias("previous_run"), F.lit(None).cast("long").alias("total"), F.col("total").alias("earlier")),
+    )
+    both = totals.join(runs, ["report", "run"]).select("report", "key", F.inline(seen)).where("run IS NOT NULL AND previous_run IS NOT NULL")
+    compared = both.groupBy("report", "run", "key", "previous_run").agg(F.max("total").alias("total"), F.max("earlier").alias("previous_total"))
+    change = F.coalesce("total", F.lit(0)).cast("decimal(20,0)") - F.coalesce("previous_total", F.lit(0))
+    return compared.select("report", "run", "key", "previous_run", "total", "previous_total", change.cast("long").alias("change"))
+
+
+def saved_run_changes(spark: SparkSession, source: str) -> DataFrame:
+    """report, run, key, previous_run, total, previous_total, change: each saved run beside the run before it.
+
+    Keys of either run are listed; a total is null where the run has no valid
+    line for the key. Runs follow each other by name, and those without a
+    valid line are passed over.
+    """
+    return run_changes(count_lines(spark, source))

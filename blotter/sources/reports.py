@@ -37,22 +37,23 @@ def write_report(report: DataFrame, path: str, mode: str = "errorifexists", key:
     report_lines(report, key, total).write.mode(mode).text(path)
 
 
-def write_reports(reports: DataFrame, path: str, by: str = "report", key: str = "key", total: str = "total") -> None:
-    """Write one sorted key<TAB>total folder per value of a column, from one result.
+def write_reports(reports: DataFrame, path: str, by: str | Sequence[str] = "report", key: str = "key", total: str = "total") -> None:
+    """Write one sorted key<TAB>total folder per value of a column or several, from one result.
 
-    The folders are path/by=VALUE; every part file holds one report's keys in
-    order, and part files follow the key order.
+    The folders are path/by=VALUE, one level per column; every part file holds
+    one report's keys in order, and part files follow the key order.
     """
+    by = [by] if isinstance(by, str) else list(by)
     k = F.col(key)
     bad = k.contains("\t") | k.contains("\n") | k.contains("\r")
     checked = F.when(bad, F.raise_error(F.lit("report key holds a tab or newline"))).otherwise(k)
     line = F.concat_ws("\t", checked, F.col(total).cast("string")).alias("value")
     (
-        reports.repartitionByRange(by, key)
-        .sortWithinPartitions(by, key)
-        .select(by, line)
+        reports.repartitionByRange(*by, key)
+        .sortWithinPartitions(*by, key)
+        .select(*by, line)
         .write.mode("errorifexists")
-        .partitionBy(by)
+        .partitionBy(*by)
         .text(path)
     )
 

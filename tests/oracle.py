@@ -20,8 +20,11 @@ MODULES = [
     "estimates",
     "spelling",
     "arrest_model",
+    "history",
+    "series",
+    "hot_spots",
 ]
-TABLES = ["incident_lines", "incident_records", "count_lines"]
+TABLES = ["incident_lines", "incident_records", "count_lines", "incident_entries"]
 
 
 def sql_names() -> list[str]:
