@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 INCIDENT_LINES = "incident_lines"
 INCIDENT_RECORDS = "incident_records"
 COUNT_LINES = "count_lines"
+INCIDENT_ENTRIES = "incident_entries"
 
 
 def table_path(source: str, name: str) -> str:
@@ -35,3 +36,8 @@ def incident_records(spark: SparkSession, source: str) -> DataFrame:
 def count_lines(spark: SparkSession, source: str) -> DataFrame:
     """Lines of saved key<TAB>count result files: file_name, value."""
     return read_table(spark, source, COUNT_LINES)
+
+
+def incident_entries(spark: SparkSession, source: str) -> DataFrame:
+    """Incidents as typed in at the desks: entry_id, times, town, block, x and y in metres, primary_type, reporter, phone."""
+    return read_table(spark, source, INCIDENT_ENTRIES)
