@@ -29,8 +29,8 @@ from blotter.llm.words import remembered, row_slices
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: What is encoded in one piece: contractions, words, numbers and signs with a space before, and white space.
 PRE_TOKEN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pre-tokens that a Python worker remembers; the memory starts anew when it is full.
-REMEMBERED = 500_000
+#: Pre-tokens that a Python worker remembers, about, and how long they may be. When there are more, those of the latest texts stay.
+REMEMBERED, REMEMBERED_LENGTH = 150_000, 40
 
 
 def byte_characters() -> list[str]:
@@ -89,11 +89,17 @@ def text_encoder(model: bytes) -> Callable[[list[str]], list[bytes]]:
         parts = [split(text) for text in texts]
         used = set().union(*parts)
         if len(known) > REMEMBERED:
+            frequent = {t: known[t] for t in used.intersection(known)}
             known.clear()
+            known.update(frequent)
         new = list(used.difference(known))
         pieces = processor.encode([t.encode().decode("latin-1").translate(shown) for t in new], num_threads=1)
         known.update((t, array("i", ids).tobytes()) for t, ids in zip(new, pieces, strict=True))
-        return [b"".join(map(known.__getitem__, p)) for p in parts]
+        encoded_texts = [b"".join(map(known.__getitem__, p)) for p in parts]
+        for t in new:
+            if len(t) > REMEMBERED_LENGTH:
+                del known[t]
+        return encoded_texts
 
     return encode
 

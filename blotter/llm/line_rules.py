@@ -114,9 +114,10 @@ def with_line_verdict(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without their failed lines; n_chars follows the text."""
-    judged = with_line_verdict(docs).where("verdict.kept")
-    return judged.withColumn("text", F.col("verdict.clean_text")).withColumn("n_chars", F.length("text").cast("long")).drop("verdict")
+    """The documents that pass, without their failed lines; n_chars follows the text, and all other columns stay."""
+    judged = with_line_verdict(docs.select("text", F.struct("*").alias("row"))).where("verdict.kept")
+    changed = {"text": F.col("verdict.clean_text"), "n_chars": F.length("verdict.clean_text").cast("long")}
+    return judged.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_line_verdicts(spark: SparkSession, source: str) -> DataFrame:

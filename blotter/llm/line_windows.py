@@ -70,9 +70,10 @@ def with_line_removal(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """docs without the lines under repeated windows; n_chars follows the text."""
-    text = with_line_removal(docs).withColumn("text", F.col("removal.text"))
-    return text.withColumn("n_chars", F.length("text").cast("long")).drop("removal")
+    """docs without the lines under repeated windows; n_chars follows the text, and all other columns stay."""
+    left = with_line_removal(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    changed = {"text": F.col("removal.text"), "n_chars": F.length("removal.text").cast("long")}
+    return left.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def document_line_removals(spark: SparkSession, source: str) -> DataFrame:

@@ -105,7 +105,7 @@ def _level(open_docs: DataFrame, blocks: Column) -> DataFrame:
 
 
 def rounded_copies(parts: DataFrame) -> DataFrame:
-    """id, copy (0 or 1) for documents given as source, id, size > 0 and part, a fraction of a copy.
+    """source, id, copy (0 or 1) for documents given as source, id, size > 0 and part, a fraction of a copy.
 
     Rows without a fraction to round are left out. The same rows give the
     same result in every run, whatever their order and partitions.
@@ -119,26 +119,26 @@ def rounded_copies(parts: DataFrame) -> DataFrame:
             break
         blocked = open_docs.join(counts.withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of")))
         level = materialized(_level(blocked, F.col("blocks")))
-        settled.append(level.select(F.explode("state.done").alias("d")).select("d.id", F.col("d.part").cast("int").alias("copy")))
+        settled.append(level.select("source", F.explode("state.done").alias("d")).select("source", "d.id", F.col("d.part").cast("int").alias("copy")))
         left = level.select("source", "state.open.*")
         fractional = (F.col("part") > _NEARLY) & (F.col("part") < 1 - _NEARLY)
         if most == 1:
-            settled.append(left.select("id", F.round("part").cast("int").alias("copy")))
+            settled.append(left.select("source", "id", F.round("part").cast("int").alias("copy")))
             break
-        settled.append(left.where(~fractional).select("id", F.round("part").cast("int").alias("copy")))
+        settled.append(left.where(~fractional).select("source", "id", F.round("part").cast("int").alias("copy")))
         open_docs = left.where(fractional)
     if not settled:
-        return open_docs.select("id", F.lit(0).alias("copy"))
+        return open_docs.select("source", "id", F.lit(0).alias("copy"))
     return reduce(DataFrame.unionByName, settled)
 
 
 def mixed_copies(docs: DataFrame) -> DataFrame:
-    """doc_id, size, source_size, target, copies for a table with doc_id, source and text.
+    """doc_id, source, size, source_size, target, copies for a table with doc_id, source and text.
 
     size counts words, 0 for a null or empty text; such documents and those of
     sources without words get no copy. A null source is a source of its own.
-    Rows that repeat a doc_id in the same source are rounded alike, as one; a row with a null doc_id
-    takes no part in the rounding and gets its whole copies only. An empty table gives no rows.
+    Rows that repeat a doc_id in the same source are rounded alike, as one document of all their words; a row
+    with a null doc_id takes no part in the rounding and gets its whole copies only. An empty table gives no rows.
     """
     words = F.size(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(f"[^{SPACE_CLASS}]++"), F.lit(0)))
     sizes = materialized(docs.select("doc_id", "source", words.cast("long").alias("size")))
@@ -146,20 +146,21 @@ def mixed_copies(docs: DataFrame) -> DataFrame:
     wanted = sizes.join(targets, F.col("source").eqNullSafe(F.col("of"))).drop("of")
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     wanted = materialized(wanted.withColumn("whole", F.floor(rate + _NEARLY)).withColumn("part", F.greatest(rate - F.col("whole"), F.lit(0.0))))
-    parts = wanted.where("doc_id IS NOT NULL AND size > 0").select(
-        "source", F.col("doc_id").alias("id"), F.col("size").cast("double").alias("size"), "part"
-    )
-    rounded = rounded_copies(parts.dropDuplicates(["id"]))
-    joined = wanted.join(rounded, F.col("doc_id") == F.col("id"), "left")
-    copies = (F.col("whole") + F.coalesce("copy", F.lit(0))).cast("int")
-    return joined.select("doc_id", "size", "source_size", "target", copies.alias("copies"))
+    parts = wanted.where("doc_id IS NOT NULL AND size > 0").groupBy("source", F.col("doc_id").alias("id"))
+    rounded = rounded_copies(parts.agg(F.sum("size").cast("double").alias("size"), F.max("part").alias("part"))).withColumnRenamed("source", "of")
+    joined = wanted.join(rounded, (F.col("doc_id") == F.col("id")) & F.col("source").eqNullSafe(F.col("of")), "left")
+    rounded_copy = F.when(F.col("size") > 0, F.coalesce("copy", F.lit(0))).otherwise(0)
+    copies = (F.col("whole") + rounded_copy).cast("int")
+    return joined.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"))
 
 
 def mix_documents(docs: DataFrame) -> DataFrame:
     """The documents as often as the mix takes them: left out, once or twice, each copy a row of its own."""
-    copies = mixed_copies(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(F.max("copies").alias("taken_copies"))
-    row = docs.select("doc_id", F.struct("*").alias("row"))
-    joined = row.join(copies, F.col("doc_id") == F.col("taken_id"))
+    taken = mixed_copies(docs).where("copies > 0").groupBy(F.col("doc_id").alias("taken_id"), F.col("source").alias("taken_from"))
+    # One row per doc_id and source: rows that share both, or have no doc_id, are due equally many copies if they hold words.
+    row = docs.select("doc_id", "source", F.struct("*").alias("row")).where(F.col("text").rlike(f"[^{SPACE_CLASS}]"))
+    same = F.col("doc_id").eqNullSafe(F.col("taken_id")) & F.col("source").eqNullSafe(F.col("taken_from"))
+    joined = row.join(taken.agg(F.max("copies").alias("taken_copies")), same)
     return joined.select("row", F.explode(F.array_repeat(F.lit(0), F.col("taken_copies")))).select("row.*")
 
 

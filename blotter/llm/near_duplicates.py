@@ -171,7 +171,8 @@ def near_duplicates(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) ->
 def first_of_each_family(docs: DataFrame, similar_percent: int = SIMILAR_PERCENT) -> DataFrame:
     """The documents without those that are near-duplicates of one with a smaller doc_id."""
     dropped = near_duplicates(docs, similar_percent).where("NOT kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    return rows.join(dropped, F.col("doc_id") == F.col("dropped_id"), "left_anti").select("row.*")
 
 
 def document_families(spark: SparkSession, source: str) -> DataFrame:

@@ -105,8 +105,10 @@ def word_encoder(tokenizer_json: str, kind: np.dtype) -> Callable[[list[str]], l
         words = [text.encode().split() for text in texts]
         used = set().union(*words)
         if len(known) > REMEMBERED:
+            frequent = {word: known[word] for word in used.intersection(known)}
             known.clear()
             known_pieces.clear()
+            known.update(frequent)
         parted = {word: _stem_and_marks(word) for word in used.difference(known)}
         new = list({piece for pair in parted.values() for piece in pair}.difference(known_pieces))
         known_pieces.update(zip(new, encode_pieces([piece.decode() for piece in new]), strict=True))
