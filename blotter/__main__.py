@@ -18,16 +18,20 @@ from blotter.plans import (
     arrest_model,
     csv_reports,
     estimates,
+    history,
+    hot_spots,
     legacy_reports,
     loading,
+    periods,
     records_reports,
     saved_counts,
+    series,
     spelling,
     text_reports,
     versions,
 )
 
-MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model, text_reports]
+MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model, text_reports, history, hot_spots, periods, series]
 
 
 def jobs() -> dict:
@@ -81,6 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", help="output folder, for jobs that write")
     parser.add_argument("--since", help="UTC cutoff for incremental jobs")
     parser.add_argument("--on-bad-date", choices=["keep_aside", "error"], help="what the year report does with a date without a year")
+    parser.add_argument("--old-reading", action="store_true", help="load a text export as the old jobs read it: every comma splits, header lines stay")
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -104,6 +109,8 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["since"] = args.since
     if args.on_bad_date and "on_bad_date" in params:
         kwargs["on_bad_date"] = args.on_bad_date
+    if args.old_reading and "quoted" in params:
+        kwargs |= {"quoted": False, "header": False}
     result = fn(spark, args.source, **kwargs)
     if "output" not in kwargs:  # what was written needs no second run
         result.show(args.show, truncate=False)

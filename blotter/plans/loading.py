@@ -23,7 +23,7 @@ from blotter.operators.lines import (
     latest_copy_where,
     loaded_columns,
 )
-from blotter.sources.tables import incident_lines
+from blotter.sources.tables import incident_lines, landing_log
 from blotter.sources.versions import replace_table
 
 HEADER_PREFIX = "id,case number,"
@@ -193,3 +193,21 @@ def date_shape_profile(spark: SparkSession, source: str) -> DataFrame:
     shapes = count_by(loaded.select(date_shape("date").alias("shape")), "shape", name="lines")
     readable = has_year(F.col("shape")) & (year_from_text(F.col("shape")) != "")
     return shapes.select("shape", "lines", F.coalesce(readable, F.lit(False)).alias("has_year"))
+
+
+def landing_completeness(spark: SparkSession, source: str) -> DataFrame:
+    """file_name, expected, landed, status: every file that was sent or landed, held against the sender's log.
+
+    expected is the latest number of lines logged, landed the number of
+    distinct line positions. status is unknown, complete, missing, truncated or longer.
+    """
+    logged = landing_log(spark, source).where("lines IS NOT NULL")
+    logged = logged.groupBy("file_name").agg(F.max(F.struct("sent_at", "lines"))["lines"].alias("expected"))
+    named = landing_log(spark, source).select("file_name", F.lit(0).cast("long").alias("landed"))
+    # Repeated positions fall away first, so a file's lines needn't meet in one task.
+    positions = incident_lines(spark, source).select(*POSITION).distinct()
+    landed = positions.select("file_name", F.lit(1).cast("long").alias("landed")).unionByName(named)
+    files = landed.groupBy("file_name").agg(F.sum("landed").alias("landed")).join(logged, "file_name", "left")
+    expected, found = F.col("expected"), F.col("landed")
+    status = F.when(expected.isNull(), "unknown").when(found == expected, "complete").when(found == 0, "missing")
+    return files.select("file_name", "expected", "landed", status.when(found < expected, "truncated").otherwise("longer").alias("status"))

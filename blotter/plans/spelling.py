@@ -27,7 +27,9 @@ from pyspark.sql import functions as F
 from blotter.functions.letters import letter_form_udf, word_forms_udf
 from blotter.operators.components import connected_components, materialized
 from blotter.operators.outcomes import explode_outcomes, outcome_columns, with_line_outcomes
-from blotter.plans.csv_reports import csv_split_view
+from blotter.operators.aggregates import sum_by
+from blotter.plans.csv_reports import csv_report, csv_split_view
+from blotter.sources.reports import write_report
 from blotter.sources.tables import incident_lines
 
 MIN_PREFIX = 4
@@ -98,4 +100,17 @@ def key_spelling_groups(spark: SparkSession, source: str) -> DataFrame:
     return spelling_groups(keys)
 
 
+def location_spelling_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """key, total: incidents per location with near spellings counted together, under the first key of their family.
+
+    With output, writes sorted key<TAB>total lines to that new folder.
+    """
+    totals = materialized(csv_report(incident_lines(spark, source), "location"))
+    families = spelling_groups(totals.select(F.lit("location").alias("report"), "key"))
+    report = sum_by(totals.join(families, "key"), [F.col("group").alias("key")], "total")
+    if output:
+        write_report(report, output)
+    return report
+
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,7 +9,8 @@ from blotter.operators.aggregates import source_counts, sum_by
 from blotter.operators.counts import parsed_count_lines
 from blotter.plans.legacy_reports import DEFAULT_SINCE, legacy_reports, type_report_since
 from blotter.sources.reports import read_report, replace_report, write_reports
-from blotter.sources.text_files import read_lines
+from blotter.sources.text_files import INCIDENT_FIELDS, misquoted_lines, read_incidents, read_lines
+from blotter.sources.versions import replace_table
 
 
 def text_export_reports(spark: SparkSession, path: str, output: str | None = None) -> DataFrame:
@@ -56,3 +57,21 @@ def type_report_merge_since(
     if output:
         replace_report(report, output)
     return report
+
+
+def text_export_load(
+    spark: SparkSession, path: str, output: str | None = None, quoted: bool = True, header: bool = True, misquoted: str | None = None
+) -> DataFrame:
+    """The 21 named text fields of every record in a text file, or in all text files of a folder.
+
+    By default quotes are honoured and header lines dropped. quoted=False
+    splits at every comma and header=False keeps header lines, as the old jobs
+    did. With output, writes the table there in place of an earlier one, and
+    the lines with misplaced quotes to misquoted (default OUTPUT.misquoted).
+    """
+    table = read_incidents(spark, path, quoted, header).select(*INCIDENT_FIELDS)
+    if output:
+        replace_table(table, output)
+        if quoted:
+            replace_table(misquoted_lines(spark, path), misquoted or f"{output.rstrip('/')}.misquoted")
+    return table

@@ -13,6 +13,7 @@ INCIDENT_LINES = "incident_lines"
 INCIDENT_RECORDS = "incident_records"
 COUNT_LINES = "count_lines"
 INCIDENT_ENTRIES = "incident_entries"
+LANDING_LOG = "landing_log"
 
 
 def table_path(source: str, name: str) -> str:
@@ -41,3 +42,8 @@ def count_lines(spark: SparkSession, source: str) -> DataFrame:
 def incident_entries(spark: SparkSession, source: str) -> DataFrame:
     """Incidents as typed in at the desks: entry_id, times, town, block, x and y in metres, primary_type, reporter, phone."""
     return read_table(spark, source, INCIDENT_ENTRIES)
+
+
+def landing_log(spark: SparkSession, source: str) -> DataFrame:
+    """What the sender says it sent: file_name, sent_at, lines."""
+    return read_table(spark, source, LANDING_LOG)

@@ -56,4 +56,9 @@ def read_incidents(spark: SparkSession, path: str, quoted: bool = True, header:
     return view.select("file_name", *loaded_columns())
 
 
-__all__ = ["INCIDENT_FIELDS", "read_count_files", "read_counts", "read_incidents", "read_lines"]
+def misquoted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """file_name, value of the lines that read_incidents drops for a misplaced quote."""
+    return csv_view(read_lines(spark, path)).where("status = 'bad_quotes'").select("file_name", "value")
+
+
+__all__ = ["INCIDENT_FIELDS", "misquoted_lines", "read_count_files", "read_counts", "read_incidents", "read_lines"]

@@ -23,8 +23,9 @@ MODULES = [
     "history",
     "series",
     "hot_spots",
+    "periods",
 ]
-TABLES = ["incident_lines", "incident_records", "count_lines", "incident_entries"]
+TABLES = ["incident_lines", "incident_records", "count_lines", "incident_entries", "landing_log"]
 
 
 def sql_names() -> list[str]:
