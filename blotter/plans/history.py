@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.text import arrest_label, report_key, usable_key, year_from_text
+from blotter.operators.components import materialized
 from blotter.operators.lines import POSITION, csv_view, field, with_parsed
 from blotter.operators.outcomes import REPORT_FIELD
 from blotter.sources.reports import write_reports
@@ -49,7 +50,8 @@ def line_stretches(lines: DataFrame) -> DataFrame:
     """
     tied = lines.groupBy(*POSITION, "landed_at").agg(F.min(F.xxhash64("value")).alias("low"), F.max(F.xxhash64("value")).alias("high"))
     # Text decides only between different copies of one landing, so only those carry it to the choice.
-    tied = tied.where("low != high").select(*POSITION, "landed_at", F.lit(True).alias("tied"))
+    # They are found first: with their number known, Spark needn't shuffle all text to mark them.
+    tied = materialized(tied.where("low != high").select(*POSITION, "landed_at", F.lit(True).alias("tied")))
     view = csv_view(lines.join(tied, [*POSITION, "landed_at"], "left"))
     loadable = F.col("status").isNull() & (field("fields", 0) != "")
     view = with_parsed(view, id=F.when(loadable, field("fields", 0)), keys=F.when(loadable, _report_keys(F.col("fields"))))
