@@ -240,6 +240,18 @@ def bad_date_lines(spark: SparkSession, source: str) -> DataFrame:
     return bad_date_rows(chosen)
 
 
+def year_report_strict(spark: SparkSession, source: str) -> DataFrame:
+    """file_name, passed, line_no, date_text: whether a year report that stops at bad dates would finish each file, and where not.
+
+    line_no and date_text are those of the file's first bad date, null if it
+    has none. year_report_job with on_bad_date="error" is such a report.
+    """
+    files = incident_lines(spark, source).select("file_name", F.lit(None).cast("struct<line_no:bigint,date_text:string>").alias("bad"))
+    bad = bad_date_lines(spark, source).select("file_name", F.struct("line_no", "date_text").alias("bad"))
+    first = files.unionByName(bad).groupBy("file_name").agg(F.min("bad").alias("bad"))
+    return first.select("file_name", F.col("bad").isNull().alias("passed"), "bad.line_no", "bad.date_text")
+
+
 def legacy_fields_extract(spark: SparkSession, source: str) -> DataFrame:
     """The first twelve comma-split fields of every non-blank line of at least twelve fields."""
     view = legacy_view(incident_lines(spark, source)).where(F.size("fields") >= LEGACY_WIDTH)

@@ -14,6 +14,7 @@ INCIDENT_RECORDS = "incident_records"
 COUNT_LINES = "count_lines"
 INCIDENT_ENTRIES = "incident_entries"
 LANDING_LOG = "landing_log"
+PATROL_AREAS = "patrol_areas"
 
 
 def table_path(source: str, name: str) -> str:
@@ -47,3 +48,8 @@ def incident_entries(spark: SparkSession, source: str) -> DataFrame:
 def landing_log(spark: SparkSession, source: str) -> DataFrame:
     """What the sender says it sent: file_name, sent_at, lines."""
     return read_table(spark, source, LANDING_LOG)
+
+
+def patrol_areas(spark: SparkSession, source: str) -> DataFrame:
+    """Borders of the patrol areas: area_id, town, border (corners in order, each x and y in metres)."""
+    return read_table(spark, source, PATROL_AREAS)

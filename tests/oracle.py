@@ -24,8 +24,9 @@ MODULES = [
     "series",
     "hot_spots",
     "periods",
+    "areas",
 ]
-TABLES = ["incident_lines", "incident_records", "count_lines", "incident_entries", "landing_log"]
+TABLES = ["incident_lines", "incident_records", "count_lines", "incident_entries", "landing_log", "patrol_areas"]
 
 
 def sql_names() -> list[str]:
