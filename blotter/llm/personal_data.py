@@ -221,6 +221,20 @@ def added_spans(field: Field, texts: list[str], spans: list[list[Span]]) -> list
     return out
 
 
+def training_texts(texts: DataFrame, most: int = SAMPLE_TEXTS) -> list[str]:
+    """Different short texts with a digit or an @, chosen by the least hashes; all if there are no more than `most`.
+
+    A first count tells how low a hash must be, so tasks send little more than
+    the chosen texts to the driver, however large the table is.
+    """
+    short = texts.where((F.length("text") <= SAMPLE_CHARACTERS) & F.col("text").rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    different = short.agg(F.approx_count_distinct("hash")).first()[0]
+    share = 1.5 * most / max(1, different)
+    if share < 1:
+        short = short.where(F.col("hash") < int((share - 0.5) * 2**64))
+    return [r["text"] for r in short.distinct().orderBy("hash", "text").limit(most).collect()]
+
+
 def personal_data(docs: DataFrame) -> DataFrame:
     """doc_id, spans, base_spans: arrays of (kind, from, to) in code points, end exclusive, by kind and place.
 
@@ -228,9 +242,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
     by itself, so repeated rows and null doc_ids give a row each. Other columns take no part.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    short = texts.where((F.length("text") <= SAMPLE_CHARACTERS) & F.col("text").rlike("[0-9@]"))
-    sample = short.orderBy(F.xxhash64("text"), "text").select("text").limit(SAMPLE_TEXTS).collect()
-    field = fit_field([r["text"] for r in sample])
+    field = fit_field(training_texts(texts))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct({"kind": pa.string(), "from": pa.int64(), "to": pa.int64()}))

@@ -244,6 +244,46 @@ def test_personal_data(docs, empty):
     assert personal_data.personal_data(empty).count() == 0
 
 
+def plain_finds(text):
+    """(kind, from, to) by the patterns alone, one kind after the other."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([ -]?[0-9])+",
+        "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+    }
+
+    def right(kind, found):
+        digits = [int(d) for d in found if d.isdigit()]
+        doubled = sum(d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        return {
+            "email": True,
+            "ip": kind == "ip" and all(int(part) <= 255 for part in found.split(".")),
+            "card": 16 <= len(digits) <= 19 and doubled % 10 == 0,
+            "phone": 8 <= len(digits) <= 15,
+        }[kind]
+
+    return [(kind, m.start(), m.end()) for kind, pattern in patterns.items() for m in re.finditer(pattern, text) if right(kind, m.group())]
+
+
+def test_patterns_equal_plain_ones():
+    draw = random.Random(6)
+    pieces = ["+1 ", "a.b", "@", "x-y", ".", "-", " ", "4111 1111 1111 1111", "12", "255", "256", "0", "(", ")", "\n", "é", "5555555555554444", "10.0.0.1"]
+    for _ in range(20_000):  # made-up data
+        text = "".join(draw.choices(pieces, k=draw.randrange(1, 14)))
+        found = [(personal_data.KINDS[kind], start, end) for kind, start, end in personal_data.pattern_spans(text)]
+        assert found == plain_finds(text), text
+
+
+def test_training_texts_are_few_and_differ(spark):
+    rows = spark.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN 'copy 1' ELSE concat('text ', id) END AS text")
+    chosen = personal_data.training_texts(rows, 500)
+    assert len(chosen) == len(set(chosen)) == 500
+    assert sorted(personal_data.training_texts(rows.where("text < 'text 10003'"), 500)) == sorted(
+        r["text"] for r in rows.where("text < 'text 10003'").distinct().collect()
+    )
+
+
 def test_field_finds_a_shortened_number():
     sample = [f"call +1 ({200 + i}) 555-{1000 + i} or write a.{i}@mail.example.com by {i} May" for i in range(200)]  # made-up numbers
     field = personal_data.fit_field(sample)
