@@ -25,16 +25,22 @@ MAX_REPEATED_PERCENT = 50
 #: Most characters, in percent, that a document may lose with its failed lines.
 MAX_LOST_PERCENT = 40
 
-#: A word that ends a sentence, closing quotes and brackets included.
-SENTENCE_END = rf"[.!?…:;][\"'”’»)\]]*([{SPACE_CLASS}]|$)"
+#: A word that ends a sentence, closing quotes and brackets included; full-width marks end one without a space.
+SENTENCE_END = rf"[.!?…:;؟؛۔।॥։።][\"'”’»)\]]*([{SPACE_CLASS}]|$)|[。！？｡．]"
 #: Three words with doubled marks close together.
 SHOUTED_MARKS = r"([!?]{2,}[^!?]{0,30}){3}"
 #: Two menu separators with a short label after each.
 MENU = r"( [|»›•>] [^|»›•>]{1,40}){2}"
-#: Phrases of page furniture, looked for in lines of up to FURNITURE_CHARACTERS characters.
+#: Phrases of page furniture in English, French, German and Spanish, looked for in lines of up to FURNITURE_CHARACTERS characters.
 FURNITURE = (
-    r"(?i)\b(accept (all )?cookies|all rights reserved|back to top|click here|enable javascript|log in|lorem ipsum|"
-    r"privacy policy|read more|share this|sign up|skip to content|subscribe now|terms of (service|use))\b"
+    r"(?iu)(?<!\p{L})(accept (all )?cookies|all rights reserved|back to top|click here|enable javascript|log in|lorem ipsum|"
+    r"privacy policy|read more|share this|sign up|skip to content|subscribe now|terms of (service|use)|"
+    r"accepter (tous )?les cookies|tous droits réservés|haut de page|cliquez ici|politique de confidentialité|lire la suite|"
+    r"aller au contenu|abonnez-vous|mentions légales|"
+    r"(alle )?cookies akzeptieren|alle rechte vorbehalten|zurück nach oben|hier klicken|datenschutzerklärung|jetzt weiterlesen|"
+    r"zum inhalt springen|jetzt abonnieren|nutzungsbedingungen|"
+    r"aceptar (todas las )?cookies|todos los derechos reservados|volver arriba|haga clic aquí|política de privacidad|leer más|"
+    r"saltar al contenido|suscríbete|aviso legal)(?!\p{L})"
 )
 FURNITURE_CHARACTERS = 200
 

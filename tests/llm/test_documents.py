@@ -77,6 +77,14 @@ def test_lines_fail_by_rule(spark):
     assert [r["ok"] for r in judged.orderBy("n").collect()] == [True, True, False, False, False, False]
 
 
+def test_lines_of_many_languages(spark):
+    clean = ["今日は雨が降っています。明日は晴れるでしょう", "यह एक सामान्य वाक्य है।", "هل هذا سؤال عادي؟", "Er ging nach oben.", "Elle lira la suite du roman."]
+    furniture = ["Tous droits réservés.", "Unsere Datenschutzerklärung.", "Política de privacidad.", "Haga clic aquí."]
+    rows = [(line, True) for line in clean] + [(line, False) for line in furniture]
+    judged = spark.createDataFrame(rows, "line string, stays boolean").select("line", "stays", line_rules.line_passes(F.col("line")).alias("ok"))
+    assert [r["line"] for r in judged.collect() if r["ok"] != r["stays"]] == []
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, "w " * (1 + i * 37 % 90), None if i % 5 == 4 else f"s{i % 5 % 3}") for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
