@@ -15,12 +15,14 @@ import inspect
 import sys
 
 from blotter.plans import (
+    areas,
     arrest_model,
     csv_reports,
     estimates,
     history,
     hot_spots,
     legacy_reports,
+    linkage,
     loading,
     periods,
     records_reports,
@@ -31,7 +33,7 @@ from blotter.plans import (
     versions,
 )
 
-MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model, text_reports, history, hot_spots, periods, series]
+MODULES = [legacy_reports, csv_reports, records_reports, saved_counts, loading, versions, estimates, spelling, arrest_model, text_reports, history, hot_spots, periods, series, linkage, areas]
 
 
 def jobs() -> dict:
@@ -48,12 +50,13 @@ def jobs() -> dict:
 
 
 def streams() -> dict:
-    from blotter.streaming import jobs as stream_jobs
+    from blotter.streaming import bursts, jobs as stream_jobs
 
     prefix = "start_"
     return {
         name[len(prefix):]: fn
-        for name, fn in inspect.getmembers(stream_jobs, inspect.isfunction)
+        for module in (stream_jobs, bursts)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
         if name.startswith(prefix)
     }
 
