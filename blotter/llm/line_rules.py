@@ -33,14 +33,14 @@ SHOUTED_MARKS = r"([!?]{2,}[^!?]{0,30}){3}"
 MENU = r"( [|»›•>] [^|»›•>]{1,40}){2}"
 #: Phrases of page furniture in English, French, German and Spanish, looked for in lines of up to FURNITURE_CHARACTERS characters.
 FURNITURE = (
-    r"(?iu)(?<!\p{L})(accept (all )?cookies|all rights reserved|back to top|click here|enable javascript|log in|lorem ipsum|"
+    r"(?i)\b(accept (all )?cookies|all rights reserved|back to top|click here|enable javascript|log in|lorem ipsum|"
     r"privacy policy|read more|share this|sign up|skip to content|subscribe now|terms of (service|use)|"
-    r"accepter (tous )?les cookies|tous droits réservés|haut de page|cliquez ici|politique de confidentialité|lire la suite|"
-    r"aller au contenu|abonnez-vous|mentions légales|"
-    r"(alle )?cookies akzeptieren|alle rechte vorbehalten|zurück nach oben|hier klicken|datenschutzerklärung|jetzt weiterlesen|"
+    r"accepter (tous )?les cookies|tous droits r[éÉ]serv[éÉ]s|haut de page|cliquez ici|politique de confidentialit[éÉ]|lire la suite|"
+    r"aller au contenu|abonnez-vous|mentions l[éÉ]gales|"
+    r"(alle )?cookies akzeptieren|alle rechte vorbehalten|zurück nach oben|hier klicken|datenschutzerkl[äÄ]rung|jetzt weiterlesen|"
     r"zum inhalt springen|jetzt abonnieren|nutzungsbedingungen|"
-    r"aceptar (todas las )?cookies|todos los derechos reservados|volver arriba|haga clic aquí|política de privacidad|leer más|"
-    r"saltar al contenido|suscríbete|aviso legal)(?!\p{L})"
+    r"aceptar (todas las )?cookies|todos los derechos reservados|volver arriba|haga clic aqu[íÍ]|pol[íÍ]tica de privacidad|leer m[áÁ]s|"
+    r"saltar al contenido|suscr[íÍ]bete|aviso legal)(?!\p{L})"
 )
 FURNITURE_CHARACTERS = 200
 
