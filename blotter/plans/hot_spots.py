@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import utc_day
@@ -33,11 +33,15 @@ def _apart(a: str, b: str) -> Column:
 
 
 def _around(places: DataFrame, reach: int) -> DataFrame:
-    """places (cx, cy, ...) once for each cell up to `reach` cells away, in cx and cy."""
+    """places (cx, cy, ...) once for each cell up to `reach` cells away, in cx and cy.
+
+    Size estimates leave the copies out, so a join would send far more than
+    it expects to every executor. The hint has both sides sorted and merged.
+    """
     steps = [(i, j) for i in range(-reach, reach + 1) for j in range(-reach, reach + 1)]
     shifts = F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in steps]))
     moved = places.withColumn("step", shifts)
-    return moved.withColumn("cx", F.col("cx") + F.col("step.i")).withColumn("cy", F.col("cy") + F.col("step.j")).drop("step")
+    return moved.withColumn("cx", F.col("cx") + F.col("step.i")).withColumn("cy", F.col("cy") + F.col("step.j")).drop("step").hint("merge")
 
 
 def _rims(places: DataFrame) -> DataFrame:
@@ -113,6 +117,18 @@ def _pairs(n: Column) -> Column:
     return n * (n - 1) / 2
 
 
+def _later(counts: DataFrame, keys: list[str], bands: tuple[int, ...]) -> DataFrame:
+    """keys, days, pairs: counts (keys, day, n) paired with later days of the same keys, per row and band of days.
+
+    Sums over ranges of days give the pairs without a row for each of them.
+    """
+    ordered = Window.partitionBy(*keys).orderBy("number")
+    ends = zip((0, *bands), bands, strict=False)
+    sums = [F.struct(F.lit(last).alias("days"), F.sum("n").over(ordered.rangeBetween(before + 1, last)).alias("m")) for before, last in ends]
+    numbered = counts.withColumn("number", F.unix_date("day")).withColumn("later", F.array(*sums))
+    return numbered.select(*keys, "n", F.inline("later")).where("m IS NOT NULL").select(*keys, "days", (F.col("n") * F.col("m")).alias("pairs"))
+
+
 def repeat_risk(entries: DataFrame, metres: tuple[int, ...] = METRES_BANDS, days: tuple[int, ...] = DAYS_BANDS) -> DataFrame:
     """near_repeat_risk for any entries with x, y, occurred_at and primary_type, and any bands."""
     kind = fold_case(strip_text("primary_type")).alias("type")
@@ -138,16 +154,12 @@ def repeat_risk(entries: DataFrame, metres: tuple[int, ...] = METRES_BANDS, days
 
     # At any distance: the days of one type that are close enough.
     daily = spots.groupBy("type", "day").agg(F.sum("n").alias("n"))
-    later = daily.select("type", F.col("n").alias("m"), F.inline(F.array(*[F.struct(F.date_sub("day", g).alias("day"), F.lit(g).alias("gap")) for g in range(1, max(days) + 1)])))
-    by_days = daily.join(later, ["type", "day"]).groupBy("type", _band(F.col("gap"), days).alias("days")).agg(F.sum(F.col("n") * F.col("m")).alias("in_days"))
+    by_days = _later(daily, ["type"], days).groupBy("type", "days").agg(F.sum("pairs").alias("in_days"))
 
     gap = F.abs(F.datediff("p.day", "q.day"))
     soon = near(spots, "day").where(gap.between(1, max(days)))
     soon = soon.select("type", metres_band, _band(gap, days).alias("days"), (F.col("p.n") * F.col("q.n")).alias("pairs"))
-    shifted = spots.select("type", "x", "y", F.col("n").alias("m"), F.inline(F.array(*[F.struct(F.date_sub("day", g).alias("day"), F.lit(g).alias("gap")) for g in range(1, max(days) + 1)])))
-    again = spots.join(shifted, ["type", "x", "y", "day"]).select(
-        "type", F.lit(metres[0]).alias("metres"), _band(F.col("gap"), days).alias("days"), (F.col("n") * F.col("m")).alias("pairs")
-    )
+    again = _later(spots, ["type", "x", "y"], days).select("type", F.lit(metres[0]).alias("metres"), "days", "pairs")
     observed = soon.unionByName(again).groupBy("type", "metres", "days").agg(F.sum("pairs").alias("observed"))
 
     bands = F.inline(F.array(*[F.struct(F.lit(m).alias("metres"), F.lit(d).alias("days")) for m in metres for d in days]))

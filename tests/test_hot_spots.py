@@ -44,3 +44,10 @@ def test_repeats_are_found_without_comparing_all_entries(spark):
     rows = spark.sql("SELECT id AS x, id AS y, timestamp'2024-01-01' AS occurred_at, 'Theft' AS primary_type FROM range(9)")
     plan = repeat_risk(rows)._jdf.queryExecution().executedPlan().toString()
     assert "Cartesian" not in plan and "NestedLoop" not in plan
+
+
+def test_copies_of_places_are_not_sent_to_every_executor(spark):
+    rows = spark.sql("SELECT id AS entry_id, id AS x, id AS y, timestamp'2024-01-01' + make_dt_interval(int(id)) AS occurred_at, 'Theft' AS primary_type FROM range(90)")
+    plan = repeat_risk(rows)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert len(joins) == 2 and all("strategy=merge" in line for line in joins)
