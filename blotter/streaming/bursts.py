@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.text import fold_case, strip_text
-from blotter.streaming.landing import DEFAULT_FILES_PER_TRIGGER
+from blotter.streaming.landing import batch_limit
 
 ENTRY_SCHEMA = "entry_id long, entered_at timestamp, town string, block string"
 #: This many entries of a block within so many microseconds open an alarm; silence as long ends it.
@@ -82,7 +82,7 @@ def start_block_burst_alarms(
     output: str,
     lateness: str = "1 hour",
     available_now: bool = True,
-    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Write every change of an alarm (opened, continued, ended) to output as it happens; see read_alarms.
 
@@ -92,7 +92,7 @@ def start_block_burst_alarms(
     white space at its ends, in lower case; entries without either take no
     part, nor do entries that arrive later than the lateness.
     """
-    entries = spark.readStream.schema(ENTRY_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(landing)
+    entries = spark.readStream.schema(ENTRY_SCHEMA).options(**batch_limit(files_per_trigger)).parquet(landing)
     block = fold_case(strip_text("block")).alias("block")
     placed = entries.withWatermark("entered_at", lateness).select("town", block, "entered_at", F.unix_micros("entered_at").alias("time"))
     placed = placed.where("town != '' AND block != '' AND time IS NOT NULL")

@@ -12,6 +12,8 @@ Structured Streaming's own state store instead.
 Each start_* function returns the started query. With available_now (the
 default) the query processes everything that has landed and stops, which
 suits scheduled incremental runs; without it the query keeps running.
+files_per_trigger bounds a micro-batch by a number of files instead of by
+their size.
 """
 
 from __future__ import annotations
@@ -33,7 +35,6 @@ from blotter.plans.csv_reports import csv_split_view
 from blotter.operators.counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
 from blotter.streaming.landing import (
-    DEFAULT_FILES_PER_TRIGGER,
     count_lines_stream,
     POSITION_SCHEMA,
     landed_lines_stream,
@@ -115,7 +116,7 @@ def _line_report_stream(
     csv: bool,
     rejects: bool,
     available_now: bool,
-    files_per_trigger: int,
+    files_per_trigger: int | None,
     compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     store = BatchStore(spark, output)
@@ -140,7 +141,7 @@ def _line_report_stream(
 
 
 def start_type_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Legacy by-type counts; a file_name already processed adds nothing."""
     return _line_report_stream(
@@ -149,7 +150,7 @@ def start_type_counts_stream(
 
 
 def start_arrest_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Legacy Arrested and Not Arrested counts."""
     return _line_report_stream(
@@ -158,7 +159,7 @@ def start_arrest_counts_stream(
 
 
 def start_year_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Legacy per-year counts; late incidents count into their old years, bad-date lines are kept aside."""
     return _line_report_stream(
@@ -167,7 +168,7 @@ def start_year_counts_stream(
 
 
 def start_location_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Per-location counts under proper CSV parsing."""
     return _line_report_stream(
@@ -176,7 +177,7 @@ def start_location_counts_stream(
 
 
 def start_landing_day_type_counts_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Counts per landing day and lower-cased type (CSV rules), by each position's first landing.
 
@@ -210,7 +211,7 @@ def start_landing_day_type_counts_stream(
 
 
 def start_incident_lines_load_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Append each batch's loadable positions to the loaded table; quarantine bad quotes and short lines."""
     store = BatchStore(spark, output)
@@ -231,7 +232,7 @@ def start_incident_lines_load_stream(
 
 
 def start_latest_incident_versions_stream(
-    spark, landing, checkpoint, output, available_now=True, files_per_trigger=DEFAULT_FILES_PER_TRIGGER, compact_every=COMPACT_EVERY
+    spark, landing, checkpoint, output, available_now=True, files_per_trigger=None, compact_every=COMPACT_EVERY
 ):
     """Keep the latest version of each incident id as files land.
 
@@ -265,7 +266,7 @@ def start_saved_counts_merge_stream(
     checkpoint: str,
     output: str,
     available_now: bool = True,
-    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> list[StreamingQuery]:
     """Running per-report totals of saved counts, and the malformed lines kept aside.
 
@@ -304,7 +305,7 @@ def start_incident_day_counts_watermarked(
     output: str,
     lateness: str = "30 days",
     available_now: bool = True,
-    files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER,
+    files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Lines per incident day with a lateness limit, written as each day closes.
 

@@ -3,8 +3,9 @@
 Landed export files arrive as Parquet files of (file_name, line_no,
 landed_at, value) rows in a landing folder; saved result files arrive as
 (file_name, value) rows. The file source takes new files oldest first by
-modification time, so files are processed in landing order, and
-maxFilesPerTrigger bounds how much one micro-batch reads.
+modification time, so files are processed in landing order. A micro-batch
+is bounded by the size of its files: each batch has a fixed cost, so a
+backlog of many small files is taken in few batches.
 
 A file may land again. Each (file_name, line_no) position counts once: its
 first landed copy (the least value at equal landed_at). Within a batch the
@@ -27,7 +28,13 @@ LINE_SCHEMA = "file_name string, line_no bigint, landed_at timestamp, value stri
 COUNT_LINE_SCHEMA = "file_name string, value string"
 POSITION_SCHEMA = "file_name string, line_no bigint"
 LEDGER_BUCKETS = 1024
-DEFAULT_FILES_PER_TRIGGER = 8
+#: Size of the landed files that one micro-batch reads, unless a number of files is given.
+BYTES_PER_TRIGGER = 512 * 1024 * 1024
+
+
+def batch_limit(files_per_trigger: int | None) -> dict[str, str]:
+    """The reader option that bounds a micro-batch: by a number of files, or by their size if that is None."""
+    return {"maxBytesPerTrigger": str(BYTES_PER_TRIGGER)} if files_per_trigger is None else {"maxFilesPerTrigger": str(files_per_trigger)}
 
 
 def bucket_of(file_name: Column | str, buckets: int = LEDGER_BUCKETS) -> Column:
@@ -35,21 +42,21 @@ def bucket_of(file_name: Column | str, buckets: int = LEDGER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
 
 
-def landed_lines_stream(spark: SparkSession, landing: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def landed_lines_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
     """Landed export lines as a stream, oldest files first."""
     return (
         spark.readStream.schema(LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**batch_limit(files_per_trigger))
         .option("recursiveFileLookup", "true")
         .parquet(landing)
     )
 
 
-def count_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+def count_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Saved key<TAB>count result lines as a stream, in any order."""
     return (
         spark.readStream.schema(COUNT_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_trigger)
+        .options(**batch_limit(files_per_trigger))
         .option("recursiveFileLookup", "true")
         .parquet(folder)
     )
@@ -64,7 +71,8 @@ def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, b
     firsts = first_copy(batch).withColumn("bucket", bucket_of("file_name")).persist()
     buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
     seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets, bucket="bucket")
-    seen = seen.select(*POSITION)
+    # The ledger takes far less room in its files than in memory, so it must not be broadcast for its small files.
+    seen = seen.select(*POSITION).hint("merge")
     fresh = firsts.join(seen, POSITION, "left_anti").persist()
     fresh.count()
     firsts.unpersist()

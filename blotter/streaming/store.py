@@ -68,10 +68,14 @@ class BatchStore:
 
     def append(self, name: str, df: DataFrame, batch: int, run: str, bucket: str | None = None) -> None:
         """Add one batch attempt's rows to an appended output, at NAME/batch=ID/run=RUN."""
-        writer = df.write.mode("errorifexists")
+        self._write(df, f"{self.root}/{name}/batch={batch}/run={run}", bucket)
+
+    def _write(self, df: DataFrame, path: str, bucket: str | None) -> None:
+        """Write df to path; rows of a bucket are brought together first, else every task would write a file for each."""
         if bucket:
-            writer = writer.partitionBy(bucket)
-        writer.parquet(f"{self.root}/{name}/batch={batch}/run={run}")
+            df.hint("rebalance", F.col(bucket)).write.mode("errorifexists").partitionBy(bucket).parquet(path)
+        else:
+            df.write.mode("errorifexists").parquet(path)
 
     def _base(self, name: str, before: int | None) -> tuple[int, str] | None:
         """(upto, run) of the latest committed compacted base below a batch id, if any."""
@@ -152,10 +156,7 @@ class BatchStore:
         if combine:
             rows = combine(rows)
         run = new_run_id()
-        writer = rows.write.mode("errorifexists")
-        if bucket:
-            writer = writer.partitionBy(bucket)
-        writer.parquet(f"{self.root}/{BASES}/{name}/upto={upto}/run={run}")
+        self._write(rows, f"{self.root}/{BASES}/{name}/upto={upto}/run={run}", bucket)
         marker = self.spark.createDataFrame([(f"{upto},{run}",)], "value string").coalesce(1)
         marker.write.mode("errorifexists").text(f"{self.root}/{BASE_COMMITS}/{name}/{upto:012d}-{run}")
         return upto
