@@ -1,10 +1,12 @@
 """Alarms while one block sees a burst of incidents, from the live feed of entries.
 
-Each block keeps a small state of its own: the times of its latest entries
-while it is quiet, and the alarm while it has one. A timer on event time ends
-an alarm whose block falls silent. Changes of alarms are appended to Parquet
-files by a sink that counts each micro-batch once, so a restart neither
-loses nor repeats an alarm.
+A block needs little state: the times of its latest entries while it is
+quiet, and the alarm while it has one. Most blocks see an entry now and then,
+so blocks are dealt into shares: one call handles all quiet blocks of a share
+at once and follows only those with a burst one by one. A timer on event time
+ends an alarm whose block falls silent. Changes of alarms are appended to
+Parquet files by a sink that counts each micro-batch once, so a restart
+neither loses nor repeats an alarm.
 """
 
 from __future__ import annotations
@@ -26,10 +28,17 @@ ENTRY_SCHEMA = "entry_id long, entered_at timestamp, town string, block string"
 #: This many entries of a block within so many microseconds open an alarm; silence as long ends it.
 BURST_ENTRIES, BURST_TIME = 5, 24 * 3600 * 1_000_000
 
+#: Blocks are dealt into so many shares, each with one state. A checkpoint fixes the number.
+SHARES = 256
+
+BLOCK = ["town", "block"]
 ALARM = ["opened", "last", "entries"]
 CHANGES = "town string, block string, change string, opened long, last long, entries long"
-#: recent: times of the latest entries, fewer than open an alarm; opened is null without an alarm.
-STATE = "recent array<long>, opened long, last long, entries long"
+#: The latest entries of quiet blocks, and the open alarms, as columns of equal length each.
+STATE = (
+    "towns array<string>, blocks array<string>, times array<long>, "
+    "alarm_towns array<string>, alarm_blocks array<string>, opened array<long>, last array<long>, entries array<long>"
+)
 CHANGE_SCHEMA = "town string, block string, change string, opened_at timestamp, last_at timestamp, entries long"
 
 
@@ -58,21 +67,45 @@ def followed(times: np.ndarray, recent: list[int], alarm: tuple[int, int, int] |
     return recent, alarm, changes
 
 
-def _block_changes(key: tuple[str, str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    recent, *held = state.get if state.exists else ([], None, None, None)
-    alarm = None if held[0] is None else tuple(held)
-    if state.hasTimedOut:
-        changes = [("ended", *alarm)] if alarm else []
+def _share_changes(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    held = [list(column) for column in state.get] if state.exists else [[] for _ in range(8)]
+    alarms = {(town, block): tuple(alarm) for town, block, *alarm in zip(*held[3:], strict=True)}
+    recent = pd.DataFrame(dict(zip([*BLOCK, "time"], held[:3], strict=True))).astype({"time": np.int64})
+    arrived = [] if state.hasTimedOut else [batch[[*BLOCK, "time"]].assign(new=True) for batch in batches]
+    entries = pd.concat([recent.assign(new=False), *arrived], ignore_index=True).sort_values(["new", "time"])
+    entries["number"] = entries.groupby(BLOCK).ngroup()
+    entries = entries.sort_values("number", kind="stable")
+    entries["time"] = entries.groupby("number")["time"].cummax()
+
+    first = entries.groupby("number")["time"].shift(BURST_ENTRIES - 1)
+    burst = set(entries["number"][entries["time"] - first < BURST_TIME])
+    alarmed = [name in alarms for name in zip(entries["town"], entries["block"], strict=True)] if alarms else False
+    busy = entries["number"].isin(burst) | alarmed
+    changes: list[tuple[Any, ...]] = []
+    quiet = [entries[~busy]]
+    for name, block in entries[busy].groupby(BLOCK):
+        times, new = block["time"].to_numpy(), block["new"].to_numpy(dtype=bool)
+        left, alarm, found = followed(times[new], times[~new].tolist(), alarms.pop(name, None))
+        changes += [(*name, *change) for change in found]
+        if alarm:
+            alarms[name] = alarm
+        quiet.append(pd.DataFrame({"town": name[0], "block": name[1], "time": np.array(left, dtype=np.int64)}))
+
+    # No entry before the watermark can still arrive, so what lies a day before it is over.
+    over = state.getCurrentWatermarkMs() * 1000 - BURST_TIME
+    changes += [(*name, "ended", *alarm) for name, alarm in alarms.items() if alarm[1] <= over]
+    alarms = {name: alarm for name, alarm in alarms.items() if alarm[1] > over}
+    kept = pd.concat(quiet)[[*BLOCK, "time"]]
+    kept = kept[kept["time"] > over]
+    if alarms or len(kept):
+        rows = [(*name, *alarm) for name, alarm in alarms.items()]
+        state.update((*(kept[c].tolist() for c in kept), *([row[i] for row in rows] for i in range(5))))
+        next_over = min(alarm[1] for alarm in alarms.values()) if alarms else int(kept["time"].max())
+        state.setTimeoutTimestamp((next_over + BURST_TIME) // 1000 + 1)
+    elif state.exists:
         state.remove()
-    else:
-        times = np.sort(np.concatenate([batch["time"].to_numpy(dtype=np.int64) for batch in batches]))
-        recent, alarm, changes = followed(times, list(recent), alarm)
-        state.update((recent, *(alarm or (None, None, None))))
-        latest = alarm[1] if alarm else recent[-1]
-        state.setTimeoutTimestamp((latest + BURST_TIME) // 1000 + 1)
     if changes:
-        found = pd.DataFrame(changes, columns=["change", *ALARM])
-        yield found.assign(town=key[0], block=key[1])[["town", "block", "change", *ALARM]]
+        yield pd.DataFrame(changes, columns=[*BLOCK, "change", *ALARM])
 
 
 def start_block_burst_alarms(
@@ -96,7 +129,8 @@ def start_block_burst_alarms(
     block = fold_case(strip_text("block")).alias("block")
     placed = entries.withWatermark("entered_at", lateness).select("town", block, "entered_at", F.unix_micros("entered_at").alias("time"))
     placed = placed.where("town != '' AND block != '' AND time IS NOT NULL")
-    changes = placed.groupBy("town", "block").applyInPandasWithState(_block_changes, CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    shared = placed.withColumn("share", F.pmod(F.xxhash64("town", "block"), F.lit(SHARES)))
+    changes = shared.groupBy("share").applyInPandasWithState(_share_changes, CHANGES, STATE, "append", GroupStateTimeout.EventTimeTimeout)
     moments = [F.timestamp_micros("opened").alias("opened_at"), F.timestamp_micros("last").alias("last_at")]
     writer = changes.select("town", "block", "change", *moments, "entries").writeStream.outputMode("append").format("parquet")
     writer = writer.option("path", output).option("checkpointLocation", checkpoint)

@@ -4,7 +4,7 @@ import os
 import random
 from datetime import datetime, timedelta
 
-from blotter.streaming.bursts import read_alarms, start_block_burst_alarms
+from blotter.streaming.bursts import SHARES, read_alarms, start_block_burst_alarms
 
 DAY = timedelta(days=1)
 SCHEMA = "entry_id long, entered_at timestamp, town string, block string"
@@ -54,3 +54,11 @@ def test_alarms_across_batches_and_a_restart(spark, tmp_path):
     assert changes.where("change = 'opened'").count() == len(expected)
     # The fourth block falls silent after its first burst and later sees one entry a day.
     assert changes.where("change = 'ended' AND block = '4 n st'").count() == 1
+
+
+def test_quiet_blocks_share_their_state(spark, tmp_path):
+    rows = spark.range(4 * SHARES).selectExpr("id AS entry_id", "timestamp'2024-03-01' AS entered_at", "'Town' AS town", "concat(id, ' N St') AS block")
+    rows.coalesce(1).write.parquet(f"{tmp_path}/landing")
+    query = start_block_burst_alarms(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+    query.awaitTermination()
+    assert 0 < max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) <= SHARES
