@@ -39,6 +39,7 @@ from blotter.streaming.landing import (
     POSITION_SCHEMA,
     landed_lines_stream,
     new_positions,
+    one_partition_a_core,
     record_positions,
 )
 from blotter.streaming.store import BatchStore
@@ -319,7 +320,8 @@ def start_incident_day_counts_watermarked(
     state for it expires with the watermark), and a later copy is too late
     anyway. Output: day, lines.
     """
-    stream = landed_lines_stream(spark, landing, files_per_trigger)
+    # A small file is read by one task, so its lines are dealt out, as their state is, before they are parsed.
+    stream = landed_lines_stream(spark, landing, files_per_trigger).repartition(*POSITION)
     loaded = csv_view(stream).where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
     timed = loaded.select(*POSITION, "landed_at", incident_time_utc("date").alias("incident_at"))
     timed = timed.where(F.col("incident_at") <= F.col("landed_at")).drop("landed_at")
@@ -338,7 +340,8 @@ def start_incident_day_counts_watermarked(
     )
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    with one_partition_a_core(spark):
+        return writer.start()
 
 
 def read_totals(spark: SparkSession, output: str, schema: str = "key string, total bigint") -> DataFrame:

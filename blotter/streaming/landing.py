@@ -18,6 +18,9 @@ share of the ledger a batch reads is bounded by its file count over 1024.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,23 @@ def batch_limit(files_per_trigger: int | None) -> dict[str, str]:
     return {"maxBytesPerTrigger": str(BYTES_PER_TRIGGER)} if files_per_trigger is None else {"maxFilesPerTrigger": str(files_per_trigger)}
 
 
+@contextmanager
+def one_partition_a_core(spark: SparkSession) -> Iterator[None]:
+    """Streams started inside deal their rows and state into one partition a core, or fewer if the session has fewer.
+
+    A batch runs a task for each partition, however few rows it brings: Spark
+    doesn't merge small partitions in a stream as it does in other queries.
+    A checkpoint keeps the number it began with.
+    """
+    name = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def bucket_of(file_name: Column | str, buckets: int = LEDGER_BUCKETS) -> Column:
     c = F.col(file_name) if isinstance(file_name, str) else file_name
     return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")

@@ -1,5 +1,8 @@
 """A backlog of small landed files is taken in few micro-batches, each with few ledger files."""
 
+import pytest
+
+from blotter.streaming import jobs
 from blotter.streaming.jobs import read_totals, start_type_counts_stream
 
 
@@ -12,3 +15,21 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert len(list((tmp_path / "out").glob("batch=*"))) == 1
     assert len(list((tmp_path / "out" / "positions").glob("batch=*/run=*/bucket=*/part-*.parquet"))) <= 20
     assert [tuple(row) for row in read_totals(spark, f"{tmp_path}/out").collect()] == [("theft", 40)]
+
+
+@pytest.mark.parametrize("start", [jobs.start_incident_day_counts_watermarked])
+def test_small_batches_run_a_task_a_core_at_most(spark, tmp_path, start):
+    cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
+    line = "concat_ws(',', id, 'HX1', '03/01/2024 10:00:00 AM', '5', '6', 'Theft', '7', 'Street', 'true', repeat('1,', 12))"
+    lines = spark.range(9).selectExpr("'export' AS file_name", "id AS line_no", "timestamp'2024-03-02' AS landed_at", f"{line} AS value")
+    lines.write.parquet(f"{tmp_path}/landing")
+    spark.conf.set("spark.sql.shuffle.partitions", str(cores + 40))
+    try:
+        started = start(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/out")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(cores + 40)
+        for query in started if isinstance(started, list) else [started]:
+            query.awaitTermination()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    offsets = [path.read_text() for path in tmp_path.glob("checkpoint/**/offsets/0")]
+    assert offsets and all(f'"spark.sql.shuffle.partitions":"{cores}"' in text for text in offsets)
