@@ -17,7 +17,13 @@ def test_small_files_share_a_batch(spark, tmp_path):
     assert [tuple(row) for row in read_totals(spark, f"{tmp_path}/out").collect()] == [("theft", 40)]
 
 
-@pytest.mark.parametrize("start", [jobs.start_incident_day_counts_watermarked])
+@pytest.mark.parametrize(
+    "start",
+    [
+        jobs.start_incident_day_counts_watermarked,
+        jobs.start_saved_counts_merge_stream,
+    ],
+)
 def test_small_batches_run_a_task_a_core_at_most(spark, tmp_path, start):
     cores, before = spark.sparkContext.defaultParallelism, spark.conf.get("spark.sql.shuffle.partitions")
     line = "concat_ws(',', id, 'HX1', '03/01/2024 10:00:00 AM', '5', '6', 'Theft', '7', 'Street', 'true', repeat('1,', 12))"
