@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from blotter.functions.text import fold_case, strip_text
-from blotter.streaming.landing import batch_limit
+from blotter.streaming.landing import batch_limit, one_partition_a_core
 
 ENTRY_SCHEMA = "entry_id long, entered_at timestamp, town string, block string"
 #: This many entries of a block within so many microseconds open an alarm; silence as long ends it.
@@ -134,7 +134,8 @@ def start_block_burst_alarms(
     moments = [F.timestamp_micros("opened").alias("opened_at"), F.timestamp_micros("last").alias("last_at")]
     writer = changes.select("town", "block", "change", *moments, "entries").writeStream.outputMode("append").format("parquet")
     writer = writer.option("path", output).option("checkpointLocation", checkpoint)
-    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
+    with one_partition_a_core(spark):
+        return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def read_alarms(spark: SparkSession, output: str) -> DataFrame:

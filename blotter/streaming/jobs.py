@@ -67,7 +67,8 @@ def _start(
 ) -> StreamingQuery:
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with one_partition_a_core(stream.sparkSession):
+        return writer.start()
 
 
 # Appended outputs are folded into a compacted base every this many batches.
