@@ -27,6 +27,7 @@ def test_small_files_share_a_batch(spark, tmp_path):
         jobs.start_landing_day_type_counts_stream,
         jobs.start_latest_incident_versions_stream,
         jobs.start_location_counts_stream,
+        jobs.start_year_counts_stream,
     ],
 )
 def test_small_batches_run_a_task_a_core_at_most(spark, tmp_path, start):
