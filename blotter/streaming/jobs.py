@@ -35,12 +35,12 @@ from blotter.plans.csv_reports import csv_split_view
 from blotter.operators.counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
 from blotter.streaming.landing import (
+    bucket_of,
     count_lines_stream,
     POSITION_SCHEMA,
     landed_lines_stream,
     new_positions,
     one_partition_a_core,
-    record_positions,
 )
 from blotter.streaming.store import BatchStore
 
@@ -73,7 +73,7 @@ def _start(
 
 # Appended outputs are folded into a compacted base every this many batches.
 COMPACT_EVERY = 50
-LEDGER = [("positions", POSITION_SCHEMA, "bucket", None)]
+LEDGER = [("positions", POSITION_SCHEMA, "file_name", None)]
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string"
 
 
@@ -85,20 +85,25 @@ def _exactly_once(
 ):
     """Wrap a batch handler so each batch id commits at most once.
 
+    The commit markers are read once, by the first batch after a start.
     After every compact_every committed batches, each appended output
-    (name, schema, bucket column, combine) is folded into a new base.
+    (name, schema, column that deals rows into buckets, combine) is folded into a new base.
     """
 
+    committed: dict[int, str] = {}
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = store.committed()
+        if not committed:
+            committed.update(store.committed())
         if batch_id in committed:
             return
         run = store.new_attempt()
         process(batch, batch_id, run, committed)
         store.commit(batch_id, run)
+        committed[batch_id] = run
         if appended and (batch_id + 1) % compact_every == 0:
             for name, schema, bucket, combine in appended:
-                store.compact(name, schema, bucket=bucket, combine=combine)
+                store.compact(name, schema, bucket=bucket and bucket_of(bucket), combine=combine)
 
     return handle
 
@@ -125,8 +130,7 @@ def _line_report_stream(
     schema = "key string, total bigint"
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, batch)
-        record_positions(store, batch_id, run, fresh)
+        fresh = new_positions(store, committed, batch_id, run, batch)
         view = csv_split_view(fresh) if csv else legacy_view(fresh)
         outcomes = with_line_outcomes(view, [report], csv=csv).withColumnRenamed(f"{report}_outcome", "o")
         partial = count_by(outcomes.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key")), "key")
@@ -191,8 +195,7 @@ def start_landing_day_type_counts_stream(
     schema = "day date, type string, total bigint"
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, batch)
-        record_positions(store, batch_id, run, fresh)
+        fresh = new_positions(store, committed, batch_id, run, batch)
         view = with_line_outcomes(csv_split_view(fresh), ["type"], csv=True).withColumnRenamed("type_outcome", "o")
         counted = view.where(F.col("o.status") == "counted").select(
             utc_day("landed_at").alias("day"), F.col("o.key").alias("type")
@@ -219,8 +222,7 @@ def start_incident_lines_load_stream(
     store = BatchStore(spark, output)
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, batch)
-        record_positions(store, batch_id, run, fresh)
+        fresh = new_positions(store, committed, batch_id, run, batch)
         view = csv_view(fresh)
         loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
         store.append("loaded", loaded, batch_id, run)
@@ -247,8 +249,7 @@ def start_latest_incident_versions_stream(
     store = BatchStore(spark, output)
 
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, batch)
-        record_positions(store, batch_id, run, fresh)
+        fresh = new_positions(store, committed, batch_id, run, batch)
         view = csv_view(fresh)
         loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
         store.append("versions", latest_versions(loaded), batch_id, run)

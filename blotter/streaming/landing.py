@@ -11,9 +11,11 @@ A file may land again. Each (file_name, line_no) position counts once: its
 first landed copy (the least value at equal landed_at). Within a batch the
 first copy is chosen by aggregation; positions already counted by earlier
 batches are removed with an anti-join against the ledger of counted
-positions. The ledger is partitioned by a hash bucket of file_name into
-1024 buckets, and a batch reads only the buckets of its own files, so the
-share of the ledger a batch reads is bounded by its file count over 1024.
+positions. The ledger's base is partitioned by a hash bucket of file_name
+into 1024 buckets, and a batch reads only the buckets of its own files, so
+the share of the base a batch reads is bounded by its file count over 1024.
+The few batches after the base are scanned, and only rows of those buckets
+take part in the join.
 """
 
 from __future__ import annotations
@@ -82,23 +84,21 @@ def count_lines_stream(spark: SparkSession, folder: str, files_per_trigger: int
     )
 
 
-def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, batch: DataFrame) -> DataFrame:
-    """The first copy of each position of a batch that no earlier batch counted.
+def new_positions(store: BatchStore, committed: dict[int, str], batch_id: int, run: str, batch: DataFrame) -> DataFrame:
+    """The first copy of each position of a batch that no earlier batch counted, once its position is in the ledger.
 
-    Returns file_name, line_no, landed_at, value and bucket, persisted; the
-    caller writes the positions to the ledger and unpersists.
+    Returns file_name, line_no, landed_at and value, persisted; the caller unpersists.
     """
-    firsts = first_copy(batch).withColumn("bucket", bucket_of("file_name")).persist()
-    buckets = [r["bucket"] for r in firsts.select("bucket").distinct().collect()]
-    seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets, bucket="bucket")
-    # The ledger takes far less room in its files than in memory, so it must not be broadcast for its small files.
-    seen = seen.select(*POSITION).hint("merge")
-    fresh = firsts.join(seen, POSITION, "left_anti").persist()
-    fresh.count()
-    firsts.unpersist()
+    firsts = first_copy(batch).persist()
+    fresh = firsts
+    if any(earlier < batch_id for earlier in committed):
+        bucket = bucket_of("file_name")
+        buckets = [r["bucket"] for r in firsts.select(bucket.alias("bucket")).distinct().collect()]
+        seen = store.read_appended("positions", POSITION_SCHEMA, committed, before=batch_id, buckets=buckets, bucket=bucket)
+        # The ledger takes far less room in its files than in memory, so it must not be broadcast for its small files.
+        fresh = firsts.join(seen.hint("merge"), POSITION, "left_anti").persist()
+    # Writing the ledger reads every row, so it also fills the memory that later outputs of the batch read.
+    store.append("positions", fresh.select(*POSITION), batch_id, run)
+    if fresh is not firsts:
+        firsts.unpersist()
     return fresh
-
-
-def record_positions(store: BatchStore, batch_id: int, run: str, fresh: DataFrame) -> None:
-    """Add a batch's counted positions to the ledger."""
-    store.append("positions", fresh.select(*POSITION, "bucket"), batch_id, run, bucket="bucket")

@@ -9,19 +9,21 @@ stopped half way is never read. Nothing is deleted.
 Two layouts are used. A snapshot (such as running totals) is written whole
 by each batch to batch=ID/run=RUN/NAME, and readers take the latest
 committed one. An appended output (such as the ledger of counted positions
-or the loaded table) gets one folder per batch, NAME/batch=ID/run=RUN,
-optionally split into bucket=K folders. Every so often the committed
-batches are folded into a compacted base, _bases/NAME/upto=ID/run=RUN,
-committed by its own marker under _base_commits/NAME; readers list only the latest base and the
-committed batch folders after it, so reads do not grow with the age of
-the stream.
+or the loaded table) gets one folder per batch, NAME/batch=ID/run=RUN.
+Every so often the committed batches are folded into a compacted base,
+_bases/NAME/upto=ID/run=RUN, committed by its own marker under
+_base_commits/NAME; readers list only the latest base and the committed
+batch folders after it, so reads do not grow with the age of the stream.
+A base can be split into bucket=K folders, of which a reader opens those
+it needs. A batch is not split: writing and listing a folder for each
+bucket would take longer than reading the few rows of a batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -30,6 +32,7 @@ from blotter.sources.versions import new_run_id
 COMMITS = "_commits"
 BASES = "_bases"
 BASE_COMMITS = "_base_commits"
+BUCKET = "bucket"
 
 
 class BatchStore:
@@ -59,23 +62,23 @@ class BatchStore:
         return new_run_id()
 
     def commit(self, batch: int, run: str) -> None:
-        marker = self.spark.createDataFrame([(f"{batch},{run}",)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.root}/{COMMITS}/{batch:012d}")
+        self._mark(f"{batch},{run}", f"{self.root}/{COMMITS}/{batch:012d}")
+
+    def _mark(self, value: str, path: str) -> None:
+        marker = self.spark.range(0, 1, 1, 1).select(F.lit(value).alias("value"))
+        marker.write.mode("errorifexists").text(path)
+
+    def _empty(self, schema: str) -> DataFrame:
+        """No rows, made without the Python workers that a DataFrame of Python rows would start."""
+        return self.spark.range(0).select(F.from_json(F.lit("{}"), schema).alias("row")).select("row.*")
 
     def paths(self, name: str, committed: dict[int, str] | None = None, before: int | None = None) -> list[str]:
         done = self.committed() if committed is None else committed
         return [self.path(b, r, name) for b, r in sorted(done.items()) if before is None or b < before]
 
-    def append(self, name: str, df: DataFrame, batch: int, run: str, bucket: str | None = None) -> None:
+    def append(self, name: str, df: DataFrame, batch: int, run: str) -> None:
         """Add one batch attempt's rows to an appended output, at NAME/batch=ID/run=RUN."""
-        self._write(df, f"{self.root}/{name}/batch={batch}/run={run}", bucket)
-
-    def _write(self, df: DataFrame, path: str, bucket: str | None) -> None:
-        """Write df to path; rows of a bucket are brought together first, else every task would write a file for each."""
-        if bucket:
-            df.hint("rebalance", F.col(bucket)).write.mode("errorifexists").partitionBy(bucket).parquet(path)
-        else:
-            df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batch={batch}/run={run}")
 
     def _base(self, name: str, before: int | None) -> tuple[int, str] | None:
         """(upto, run) of the latest committed compacted base below a batch id, if any."""
@@ -97,44 +100,40 @@ class BatchStore:
         committed: dict[int, str] | None = None,
         before: int | None = None,
         buckets: list[int] | None = None,
-        bucket: str | None = None,
+        bucket: Column | None = None,
     ) -> DataFrame:
         """Rows of an appended output from committed batches (below before, if given).
 
         The latest compacted base is read together with the committed batch
-        folders after it; only those folders are listed. For a bucketed
-        output, bucket names its bucket column and buckets, when given,
-        keeps only those buckets, pruning the other bucket folders.
+        folders after it; only those folders are listed. For an output whose
+        base is split, bucket gives the bucket of a row, and buckets, when
+        given, keeps only the rows of those buckets.
         """
         done = self.committed() if committed is None else committed
         base = self._base(name, before)
         after = base[0] if base else -1
         keep = sorted(b for b in done if b > after and (before is None or b < before))
-        full = f"{schema}, {bucket} int" if bucket else schema
-        columns = [c.split()[0] for c in full.split(", ")]
+        split = bucket is not None
+        columns = [c.split()[0] for c in schema.split(", ")]
         parts: list[DataFrame] = []
         if base:
             path = f"{self.root}/{BASES}/{name}/upto={base[0]}/run={base[1]}"
-            parts.append(self.spark.read.schema(full).option("basePath", path).parquet(path).select(*columns))
+            rows = self.spark.read.schema(f"{schema}, {BUCKET} int" if split else schema).option("basePath", path).parquet(path)
+            parts.append((rows.where(F.col(BUCKET).isin(buckets)) if split and buckets is not None else rows).select(*columns))
         if keep:
             folders = [f"{self.root}/{name}/batch={b}/run={done[b]}" for b in keep]
-            reader = self.spark.read.schema(full).option("basePath", f"{self.root}/{name}")
-            parts.append(reader.parquet(*folders).select(*columns))
+            # Batches of earlier releases are split into folders too, which this option reads alike.
+            rows = self.spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(*folders)
+            parts.append(rows.where(bucket.isin(buckets)) if split and buckets is not None else rows)
         if not parts:
-            table = self.spark.createDataFrame([], full)
-        elif len(parts) == 1:
-            table = parts[0]
-        else:
-            table = parts[0].unionByName(parts[1])
-        if bucket and buckets is not None:
-            table = table.where(F.col(bucket).isin(buckets))
-        return table
+            return self._empty(schema)
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
     def compact(
         self,
         name: str,
         schema: str,
-        bucket: str | None = None,
+        bucket: Column | None = None,
         combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> int | None:
         """Fold the latest base and the committed batches after it into a new base.
@@ -156,14 +155,19 @@ class BatchStore:
         if combine:
             rows = combine(rows)
         run = new_run_id()
-        self._write(rows, f"{self.root}/{BASES}/{name}/upto={upto}/run={run}", bucket)
-        marker = self.spark.createDataFrame([(f"{upto},{run}",)], "value string").coalesce(1)
-        marker.write.mode("errorifexists").text(f"{self.root}/{BASE_COMMITS}/{name}/{upto:012d}-{run}")
+        path = f"{self.root}/{BASES}/{name}/upto={upto}/run={run}"
+        if bucket is None:
+            rows.write.mode("errorifexists").parquet(path)
+        else:
+            # Rows of a bucket are brought together first, else every task would write a file for each bucket.
+            together = rows.withColumn(BUCKET, bucket).hint("rebalance", F.col(BUCKET))
+            together.write.mode("errorifexists").partitionBy(BUCKET).parquet(path)
+        self._mark(f"{upto},{run}", f"{self.root}/{BASE_COMMITS}/{name}/{upto:012d}-{run}")
         return upto
 
     def read_latest(self, name: str, schema: str, committed: dict[int, str] | None = None, before: int | None = None) -> DataFrame:
         """One output of the latest committed batch (empty if none)."""
         found = self.paths(name, committed, before)
         if not found:
-            return self.spark.createDataFrame([], schema)
+            return self._empty(schema)
         return self.spark.read.schema(schema).parquet(found[-1])

@@ -4,6 +4,8 @@ import pytest
 
 from blotter.streaming import jobs
 from blotter.streaming.jobs import read_totals, start_type_counts_stream
+from blotter.streaming.landing import bucket_of
+from blotter.streaming.store import BatchStore
 
 
 def test_small_files_share_a_batch(spark, tmp_path):
@@ -45,3 +47,38 @@ def test_small_batches_run_a_task_a_core_at_most(spark, tmp_path, start):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     offsets = [path.read_text() for path in tmp_path.glob("checkpoint/**/offsets/0")]
     assert offsets and all(f'"spark.sql.shuffle.partitions":"{cores}"' in text for text in offsets)
+
+
+LINE = "concat_ws(',', id, 'HX1', '03/01/2024 10:00:00 AM', '5', '6', 'Theft', '7', 'Street', 'true', repeat('1,', 12))"
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        jobs.start_year_counts_stream,
+    ],
+)
+def test_a_batch_writes_its_positions_in_few_files(spark, tmp_path, start):
+    lines = spark.range(90).selectExpr("concat('export-', id) AS file_name", "id AS line_no", "timestamp'2024-03-02' AS landed_at", f"{LINE} AS value")
+    lines.write.parquet(f"{tmp_path}/landing")
+    start(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/out").awaitTermination()
+    written = list((tmp_path / "out" / "positions").rglob("part-*.parquet"))
+    assert 1 <= len(written) <= spark.sparkContext.defaultParallelism
+    assert spark.read.option("recursiveFileLookup", "true").parquet(f"{tmp_path}/out/positions").distinct().count() == 90
+
+
+@pytest.mark.parametrize("compact_every", [1, 50])
+def test_positions_that_an_earlier_release_wrote_still_count_once(spark, tmp_path, compact_every):
+    landing, out = f"{tmp_path}/landing", f"{tmp_path}/out"
+    lines = spark.range(30).selectExpr("concat('export-', id % 10) AS file_name", "id AS line_no", "timestamp'2024-03-02' AS landed_at", f"{LINE} AS value")
+    lines.where("line_no < 20").write.parquet(landing)
+    # What an earlier release left of its first batch: its ledger has a folder for each bucket.
+    store = BatchStore(spark, out)
+    counted = lines.where("line_no < 20").select("file_name", "line_no", bucket_of("file_name").alias("bucket"))
+    counted.write.partitionBy("bucket").parquet(f"{out}/positions/batch=0/run=earlier")
+    spark.sql("SELECT 'theft' AS key, 20L AS total").write.parquet(store.path(0, "earlier", "totals"))
+    store.commit(0, "earlier")
+    for _ in range(3):
+        start_type_counts_stream(spark, landing, f"{tmp_path}/checkpoint", out, compact_every=compact_every).awaitTermination()
+        lines.write.mode("append").parquet(landing)
+    assert [tuple(row) for row in read_totals(spark, out).collect()] == [("theft", 30)]
