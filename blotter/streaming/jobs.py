@@ -26,12 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions.csv import DATE
 from blotter.functions.counts import path_segment
-from blotter.operators.aggregates import exact_sum, count_by
-from blotter.operators.lines import POSITION, csv_view, legacy_view, loaded_columns
+from blotter.operators.aggregates import exact_sum
+from blotter.operators.lines import POSITION, csv_split_view, csv_view, legacy_view, loaded_columns
 from blotter.operators.outcomes import with_line_outcomes
 from blotter.functions.dates import utc_day
 from blotter.functions.text import incident_time_utc
-from blotter.plans.csv_reports import csv_split_view
 from blotter.operators.counts import parsed_count_lines
 from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
 from blotter.streaming.landing import (
@@ -108,9 +107,11 @@ def _exactly_once(
     return handle
 
 
-def _fold_totals(store: BatchStore, committed, batch_id: int, run: str, partial: DataFrame, keys: list[str], schema: str) -> None:
+def _fold_totals(store: BatchStore, committed, batch_id: int, run: str, counted: DataFrame, keys: list[str], schema: str) -> None:
+    """Write the running totals with one more for each counted row's keys."""
     previous = store.read_latest(TOTALS, schema, committed, before=batch_id)
-    merged = previous.unionByName(partial).groupBy(*keys).agg(F.sum("total").cast("long").alias("total"))
+    ones = counted.select(*keys, F.lit(1).cast("long").alias("total"))
+    merged = ones.unionByName(previous).groupBy(*keys).agg(F.sum("total").cast("long").alias("total"))
     merged.write.mode("errorifexists").parquet(store.path(batch_id, run, TOTALS))
 
 
@@ -129,18 +130,18 @@ def _line_report_stream(
     store = BatchStore(spark, output)
     schema = "key string, total bigint"
 
+    def parse(lines: DataFrame) -> DataFrame:
+        view = with_line_outcomes(csv_split_view(lines) if csv else legacy_view(lines), [report], csv=csv)
+        date_text = [F.get(F.col("fields"), DATE).alias("date_text")] if rejects else []
+        return view.select(*POSITION, f"{report}_outcome.*", *date_text)
+
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, run, batch)
-        view = csv_split_view(fresh) if csv else legacy_view(fresh)
-        outcomes = with_line_outcomes(view, [report], csv=csv).withColumnRenamed(f"{report}_outcome", "o")
-        partial = count_by(outcomes.where(F.col("o.status") == "counted").select(F.col("o.key").alias("key")), "key")
-        _fold_totals(store, committed, batch_id, run, partial, ["key"], schema)
+        outcomes = new_positions(store, committed, batch_id, run, batch, parse)
+        _fold_totals(store, committed, batch_id, run, outcomes.where(F.col("status") == "counted"), ["key"], schema)
         if rejects:
-            bad = outcomes.where(F.col("o.status") == "bad_date").select(
-                *POSITION, F.get(F.col("fields"), DATE).alias("date_text")
-            )
+            bad = outcomes.where(F.col("status") == "bad_date").select(*POSITION, "date_text")
             bad.write.mode("errorifexists").parquet(store.path(batch_id, run, "bad_dates"))
-        fresh.unpersist()
+        outcomes.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
     return _start(stream, _exactly_once(store, process, LEDGER, compact_every), checkpoint, available_now)
@@ -200,8 +201,7 @@ def start_landing_day_type_counts_stream(
         counted = view.where(F.col("o.status") == "counted").select(
             utc_day("landed_at").alias("day"), F.col("o.key").alias("type")
         )
-        partial = count_by(counted, "day", "type")
-        _fold_totals(store, committed, batch_id, run, partial, ["day", "type"], schema)
+        _fold_totals(store, committed, batch_id, run, counted, ["day", "type"], schema)
         totals = spark.read.schema(schema).parquet(store.path(batch_id, run, TOTALS))
         newest = fresh.agg(F.max(utc_day("landed_at"))).scalar()
         earlier = store.read_latest("watermark", "day date", committed, before=batch_id).agg(F.max("day")).scalar()

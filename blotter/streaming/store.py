@@ -93,6 +93,10 @@ class BatchStore:
         best = rows.orderBy(F.col("upto").desc()).first()
         return (int(best["upto"]), best["run"]) if best else None
 
+    def has_base(self, name: str, before: int | None = None) -> bool:
+        """Whether an appended output has a committed compacted base (below before, if given)."""
+        return self._base(name, before) is not None
+
     def read_appended(
         self,
         name: str,

@@ -86,3 +86,19 @@ def test_positions_that_an_earlier_release_wrote_still_count_once(spark, tmp_pat
         start_type_counts_stream(spark, landing, f"{tmp_path}/checkpoint", out, compact_every=compact_every).awaitTermination()
         lines.write.mode("append").parquet(landing)
     assert [tuple(row) for row in read_totals(spark, out).collect()] == [("theft", 30)]
+
+
+@pytest.mark.parametrize(
+    "start, jobs_of_two_batches",
+    [
+        (jobs.start_location_counts_stream, 15),
+    ],
+)
+def test_a_batch_starts_few_jobs(spark, tmp_path, start, jobs_of_two_batches):
+    lines = spark.range(40).selectExpr("concat('export-', id) AS file_name", "id AS line_no", "timestamp'2024-03-02' AS landed_at", f"{LINE} AS value")
+    for half in ("line_no < 20", "line_no >= 20"):
+        lines.where(half).coalesce(1).write.mode("append").parquet(f"{tmp_path}/landing")
+    query = start(spark, f"{tmp_path}/landing", f"{tmp_path}/checkpoint", f"{tmp_path}/out", files_per_trigger=1)
+    query.awaitTermination()
+    assert len(list((tmp_path / "out" / "positions").glob("batch=*"))) == 2
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(str(query.runId))) <= jobs_of_two_batches
