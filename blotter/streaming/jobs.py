@@ -221,14 +221,16 @@ def start_incident_lines_load_stream(
     """Append each batch's loadable positions to the loaded table; quarantine bad quotes and short lines."""
     store = BatchStore(spark, output)
 
+    def parse(lines: DataFrame) -> DataFrame:
+        return csv_view(lines).select(*POSITION, "landed_at", "fields", "status")
+
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, run, batch)
-        view = csv_view(fresh)
+        view = new_positions(store, committed, batch_id, run, batch, parse)
         loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
         store.append("loaded", loaded, batch_id, run)
         bad = view.where(F.col("status").isin("bad_quotes", "short")).select(*POSITION, F.col("status").alias("reason"))
         store.append("quarantine", bad, batch_id, run)
-        fresh.unpersist()
+        view.unpersist()
 
     appended = [*LEDGER, ("loaded", LOADED_SCHEMA, None, None), ("quarantine", QUARANTINE_SCHEMA, None, None)]
     stream = landed_lines_stream(spark, landing, files_per_trigger)
