@@ -195,21 +195,23 @@ def start_landing_day_type_counts_stream(
     store = BatchStore(spark, output)
     schema = "day date, type string, total bigint"
 
+    def parse(lines: DataFrame) -> DataFrame:
+        view = with_line_outcomes(csv_split_view(lines), ["type"], csv=True)
+        return view.select(*POSITION, utc_day("landed_at").alias("day"), "type_outcome.status", F.col("type_outcome.key").alias("type"))
+
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, run, batch)
-        view = with_line_outcomes(csv_split_view(fresh), ["type"], csv=True).withColumnRenamed("type_outcome", "o")
-        counted = view.where(F.col("o.status") == "counted").select(
-            utc_day("landed_at").alias("day"), F.col("o.key").alias("type")
-        )
-        _fold_totals(store, committed, batch_id, run, counted, ["day", "type"], schema)
+        outcomes = new_positions(store, committed, batch_id, run, batch, parse)
+        _fold_totals(store, committed, batch_id, run, outcomes.where(F.col("status") == "counted"), ["day", "type"], schema)
+        # The watermark is one row, the latest landing day so far.
+        earlier = store.read_latest("watermark", "day date", committed, before=batch_id).scalar()
+        watermark = store.path(batch_id, run, "watermark")
+        latest_day = spark.range(0, 1, 1, 1).select(F.greatest(outcomes.agg(F.max("day")).scalar(), earlier).alias("day"))
+        latest_day.write.mode("errorifexists").parquet(watermark)
+        latest = spark.read.schema("day date").parquet(watermark).scalar()
         totals = spark.read.schema(schema).parquet(store.path(batch_id, run, TOTALS))
-        newest = fresh.agg(F.max(utc_day("landed_at"))).scalar()
-        earlier = store.read_latest("watermark", "day date", committed, before=batch_id).agg(F.max("day")).scalar()
-        closed = totals.where((F.col("day") < newest) & ((F.col("day") >= earlier) | earlier.isNull()))
+        closed = totals.where((F.col("day") < latest) & ((F.col("day") >= earlier) | earlier.isNull()))
         closed.write.mode("errorifexists").parquet(store.path(batch_id, run, "closed"))
-        latest_day = spark.range(1).select(F.greatest(newest, earlier).alias("day"))
-        latest_day.write.mode("errorifexists").parquet(store.path(batch_id, run, "watermark"))
-        fresh.unpersist()
+        outcomes.unpersist()
 
     stream = landed_lines_stream(spark, landing, files_per_trigger)
     return _start(stream, _exactly_once(store, process, LEDGER, compact_every), checkpoint, available_now)
