@@ -32,7 +32,7 @@ from blotter.operators.outcomes import with_line_outcomes
 from blotter.functions.dates import utc_day
 from blotter.functions.text import incident_time_utc
 from blotter.operators.counts import parsed_count_lines
-from blotter.plans.versions import VERSION_COLUMNS, latest_versions, merged_versions
+from blotter.plans.versions import KEPT_FIELDS, VERSION_COLUMNS, latest_versions, merged_versions
 from blotter.streaming.landing import (
     bucket_of,
     count_lines_stream,
@@ -252,12 +252,14 @@ def start_latest_incident_versions_stream(
     """
     store = BatchStore(spark, output)
 
+    def parse(lines: DataFrame) -> DataFrame:
+        view = csv_view(lines).select(*POSITION, "landed_at", "status", *loaded_columns())
+        return view.select(*POSITION, "landed_at", "status", "id", *KEPT_FIELDS)
+
     def process(batch: DataFrame, batch_id: int, run: str, committed: dict[int, str]) -> None:
-        fresh = new_positions(store, committed, batch_id, run, batch)
-        view = csv_view(fresh)
-        loaded = view.where(F.col("status").isNull()).select(*POSITION, "landed_at", *loaded_columns())
-        store.append("versions", latest_versions(loaded), batch_id, run)
-        fresh.unpersist()
+        view = new_positions(store, committed, batch_id, run, batch, parse)
+        store.append("versions", latest_versions(view.where(F.col("status").isNull())), batch_id, run)
+        view.unpersist()
 
     def combine(rows: DataFrame) -> DataFrame:
         return merged_versions(rows).select(*VERSION_COLUMNS)

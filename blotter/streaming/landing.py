@@ -94,7 +94,7 @@ def new_positions(
     batch_id: int,
     run: str,
     batch: DataFrame,
-    parse: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    parse: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     """The first copy of each position of a batch that no earlier batch counted, parsed, once its position is in the ledger.
 

@@ -94,6 +94,7 @@ def test_positions_that_an_earlier_release_wrote_still_count_once(spark, tmp_pat
         (jobs.start_location_counts_stream, 15),
         (jobs.start_incident_lines_load_stream, 14),
         (jobs.start_landing_day_type_counts_stream, 30),
+        (jobs.start_latest_incident_versions_stream, 14),
     ],
 )
 def test_a_batch_starts_few_jobs(spark, tmp_path, start, jobs_of_two_batches):
